@@ -137,3 +137,9 @@ def date_feature(ts: Column, feature: str) -> Column:
     if feature == "time_seconds":
         return seconds_of_day(ts)
     raise ValueError(f"unknown date feature: {feature}")
+
+
+def shift_iso_text(ts: Column, hours: int) -> Column:
+    """Timestamp shifted by whole hours, as ``yyyy-MM-dd'T'HH:mm:ss.SSS`` text (no zone)."""
+    shifted = ts + F.make_dt_interval(F.lit(0), F.lit(int(hours)), F.lit(0), F.lit(0))
+    return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSS")

@@ -88,7 +88,7 @@ def oversample_random(df: DataFrame, target: str, cls, n: int, key: str, seed: i
 
 
 def assign_time_index(df: DataFrame, order_by: list[str], start: str, step_minutes: int = 1,
-                      out: str = "new_ts", buckets: int = 4096) -> DataFrame:
+                      out: str = "new_ts", rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Row ``i`` in ``order_by`` order gets ``start + i * step`` minutes.
 
     Rows are cut into equal-frequency ranges of the first order column (approximate
@@ -98,8 +98,10 @@ def assign_time_index(df: DataFrame, order_by: list[str], start: str, step_minut
     first = order_by[0]
     num = F.unix_micros(F.col(first).cast("timestamp")) if str(df.schema[first].dataType).startswith("Timestamp") else F.col(first)
     base = df.withColumn("_o", num.cast("double"))
+    n = base.count()
+    buckets = int(min(100_000, max(1, -(-n // rows_per_bucket))))
     grid = [i / buckets for i in range(1, buckets)]
-    edges = base.agg(F.percentile_approx("_o", grid, 10 * buckets).alias("e")).first()["e"] or []
+    edges = (base.agg(F.percentile_approx("_o", grid, 10 * buckets).alias("e")).first()["e"] or []) if grid else []
     splits = [float("-inf")] + sorted(set(float(e) for e in edges)) + [float("inf")]
     bz = Bucketizer(splits=splits, inputCol="_o", outputCol="_b", handleInvalid="keep")
     b = bz.transform(base)
@@ -109,7 +111,7 @@ def assign_time_index(df: DataFrame, order_by: list[str], start: str, step_minut
     wr = Window.partitionBy("_b").orderBy(*order_by)
     idx = F.col("_off") + F.row_number().over(wr) - 1
     numbered = b.join(F.broadcast(offs), "_b").withColumn("_idx", idx)
-    new_ts = F.expr(f"timestamp_add(MINUTE, _idx * {int(step_minutes)}, TIMESTAMP_NTZ '{start}')")
+    new_ts = F.timestamp_add("MINUTE", F.col("_idx") * F.lit(int(step_minutes)), F.lit(start).cast("timestamp_ntz"))
     return numbered.withColumn(out, new_ts).drop("_o", "_b", "_off", "_idx")
 
 

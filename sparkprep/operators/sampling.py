@@ -15,6 +15,13 @@ from ..functions.columns import value
 from ..functions.sampling import choose_exact, exact_rank, hkey, hunit
 
 
+def bucketize(df: DataFrame, in_col: str, out_col: str, splits: list[float]) -> DataFrame:
+    """Bucket index by binary search over sorted edges (``-inf`` and ``inf`` at the ends)."""
+    if len(splits) < 3:
+        return df.withColumn(out_col, F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol=in_col, outputCol=out_col, handleInvalid="keep").transform(df)
+
+
 def _round_half_up(x: Column) -> Column:
     return F.floor(x + F.lit(0.5))
 
@@ -103,8 +110,7 @@ def assign_time_index(df: DataFrame, order_by: list[str], start: str, step_minut
     grid = [i / buckets for i in range(1, buckets)]
     edges = (base.agg(F.percentile_approx("_o", grid, 10 * buckets).alias("e")).first()["e"] or []) if grid else []
     splits = [float("-inf")] + sorted(set(float(e) for e in edges)) + [float("inf")]
-    bz = Bucketizer(splits=splits, inputCol="_o", outputCol="_b", handleInvalid="keep")
-    b = bz.transform(base)
+    b = bucketize(base, "_o", "_b", splits)
     counts = b.groupBy("_b").count()
     w = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)  # over <= buckets rows
     offs = counts.select("_b", F.coalesce(F.sum("count").over(w), F.lit(0)).alias("_off"))
@@ -151,12 +157,10 @@ def nearest_neighbors(query: DataFrame, ref: DataFrame, qid: str, rid: str, feat
     grid = [i / nb for i in range(1, nb)]
     edges = ref_v.agg(F.percentile_approx("_p", grid, 10_000).alias("e")).first()["e"] if nb > 1 else []
     splits = [float("-inf")] + sorted(set(float(e) for e in (edges or []))) + [float("inf")]
-    bz = Bucketizer(splits=splits, inputCol="_p", outputCol="_b")
-    ref_b = bz.transform(ref_v).withColumn("_b", F.col("_b").cast("int"))
+    ref_b = bucketize(ref_v, "_p", "_b", splits).withColumn("_b", F.col("_b").cast("int"))
     qv = query.select(F.col(qid).alias("_qid"), F.array(*[value(query, c) for c in features]).alias("_q"),
                       F.monotonically_increasing_id().alias("_quid")).checkpoint(eager=True)
-    qv = bz.setInputCol("_qp").setOutputCol("_qb").transform(qv.withColumn("_qp", proj(F.col("_q")))) \
-        .withColumn("_qb", F.col("_qb").cast("int"))
+    qv = bucketize(qv.withColumn("_qp", proj(F.col("_q"))), "_qp", "_qb", splits).withColumn("_qb", F.col("_qb").cast("int"))
 
     def dist(a: Column, b: Column) -> Column:
         return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, z: acc + z))
@@ -175,8 +179,8 @@ def nearest_neighbors(query: DataFrame, ref: DataFrame, qid: str, rid: str, feat
     # too few candidates nearby: widen to every bucket (the bound is then infinite)
     lo = F.when(F.col("_nk") >= k, F.col("_qp") - F.col("_r"))
     hi = F.when(F.col("_nk") >= k, F.col("_qp") + F.col("_r"))
-    blo = bz.setInputCol("_lo").setOutputCol("_blo").transform(qr.withColumn("_lo", F.coalesce(lo, F.lit(float("-inf")))))
-    bhi = bz.setInputCol("_hi").setOutputCol("_bhi").transform(blo.withColumn("_hi", F.coalesce(hi, F.lit(float("inf")))))
+    blo = bucketize(qr.withColumn("_lo", F.coalesce(lo, F.lit(float("-inf")))), "_lo", "_blo", splits)
+    bhi = bucketize(blo.withColumn("_hi", F.coalesce(hi, F.lit(float("inf")))), "_hi", "_bhi", splits)
     span = bhi.withColumn("_b", F.explode(F.sequence(F.col("_blo").cast("int"), F.col("_bhi").cast("int"))))
     cands = span.join(ref_b, "_b").filter(F.abs(F.col("_p") - F.col("_qp")) <= F.coalesce(F.col("_r"), F.lit(float("inf"))) + F.lit(1e-9))
     best = top_k(cands)

@@ -337,3 +337,28 @@ COMPRESSOR_ANNOTATE_ROLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", CASE WHEN COUNT(DISTINCT x) < 10 THEN 'discrete' ELSE 'continuous' END AS role, "
     f"CASE WHEN COUNT(x) >= 3 AND var_pop(x) > 0 THEN skewness(x) END AS skew "
     f"FROM (SELECT {_v(c)} AS x FROM compressor_readings)" for c in SENSORS)
+
+
+STREAM_COLS = ["TP2", "TP3", "H1", "Reservoirs", "Motor_current"]
+
+
+def compressor_stream_prepare(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Median fill and min-max scaling fitted on the table, applied to the table read as a
+    stream, one row per reading_id. Running it again on the same checkpoint adds nothing."""
+    from ..streaming.prepare import fit_and_save, stream_prepare
+
+    root = work or work_path(spark, "compressor_stream")
+    batch = readings(spark, data_dir)
+    fit_and_save(batch, STREAM_COLS, KEY, f"{root}/model")
+    stream_prepare(spark, data_dir, f"{TABLE}.parquet", batch.schema, f"{root}/model", ["unit_id", "ts"], KEY,
+                   f"{root}/out", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/out").select(KEY, "unit_id", "ts", *STREAM_COLS)
+
+
+COMPRESSOR_STREAM_PREPARE_SQL = (
+    "WITH d AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY reading_id) AS rn FROM compressor_readings) WHERE rn = 1), "
+    "v AS (SELECT reading_id, unit_id, ts, " + ", ".join(f"{_v(c)} AS {c}" for c in STREAM_COLS) + " FROM d), "
+    "s AS (SELECT " + ", ".join(f"quantile_cont({c}, 0.5) AS m_{c}, MIN({c}) AS lo_{c}, MAX({c}) AS hi_{c}" for c in STREAM_COLS)
+    + " FROM v) SELECT reading_id, unit_id, ts, " + ", ".join(
+        f"CASE WHEN hi_{c} = lo_{c} THEN CASE WHEN COALESCE({c}, m_{c}) IS NOT NULL THEN 0.0 END "
+        f"ELSE (COALESCE({c}, m_{c}) - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}" for c in STREAM_COLS) + " FROM v, s")

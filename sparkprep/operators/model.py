@@ -107,14 +107,16 @@ def feature_importance(model: PipelineModel, features: list[str]) -> list[tuple[
 
 
 def knn_classify(train: DataFrame, test: DataFrame, key: str, features: list[str], label: str, k: int = 3) -> DataFrame:
-    """Majority vote of the k nearest training rows (exact neighbours, ties by id)."""
+    """Majority vote of the k nearest training rows (exact neighbours, ties by id); one
+    output row per test row, repeats included."""
     nn = nearest_neighbors(test, train, key, key, features, k)
     labels = train.dropDuplicates([key]).select(F.col(key).alias("neighbor_id"), F.col(label).alias("_lab"))
-    votes = nn.join(labels, "neighbor_id").groupBy("query_id", "query_row", "_lab").agg(
+    votes = nn.join(labels, "neighbor_id").groupBy("query_id", "_lab").agg(
         F.count(F.lit(1)).alias("_v"), F.min("k").alias("_first"))
-    w = Window.partitionBy("query_row").orderBy(F.col("_v").desc(), F.col("_first"))
+    w = Window.partitionBy("query_id").orderBy(F.col("_v").desc(), F.col("_first"))
     best = votes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-    return best.select(F.col("query_id").alias(key), F.col("_lab").alias("prediction"))
+    pred = best.select(F.col("query_id").alias(key), F.col("_lab").alias("prediction"))
+    return test.select(key).join(pred, key, "left")
 
 
 def permutation_importance(model: PipelineModel, test: DataFrame, features: list[str], label: str, key: str,

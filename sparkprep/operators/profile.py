@@ -332,12 +332,14 @@ def ks_two_sample(df: DataFrame, cols: list[str], in_a: Column, spark: SparkSess
             .select("a", "r.column", "r.x").filter(F.col("x").isNotNull()))
     counts = long.groupBy("column", "x").agg(F.count_if(F.col("a")).alias("ca"), F.count_if(~F.col("a")).alias("cb"))
     totals = counts.groupBy("column").agg(F.sum("ca").alias("na"), F.sum("cb").alias("nb"))
-    # value-range buckets from approximate per-column quantiles (a bounded list per column)
+    # equal-width value buckets per column: monotone in x, O(1) per value; each bucket's
+    # distinct values are ordered on their own and bucket totals give the offsets
     nb = 1024
-    grid = [j / nb for j in range(1, nb)]
-    edges = counts.groupBy("column").agg(F.percentile_approx("x", grid, 10_000).alias("edges"))
-    bucketed = counts.join(F.broadcast(edges), "column").withColumn(
-        "bucket", F.size(F.filter("edges", lambda e: e < F.col("x")))).drop("edges")
+    rng = counts.groupBy("column").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / F.lit(float(nb))
+    bucketed = counts.join(F.broadcast(rng), "column").withColumn(
+        "bucket", F.when(width > 0, F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(nb - 1))).otherwise(F.lit(0))
+    ).drop("lo", "hi")
     btot = bucketed.groupBy("column", "bucket").agg(F.sum("ca").alias("bca"), F.sum("cb").alias("bcb"))
     wb = Window.partitionBy("column").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offs = btot.select("column", "bucket",

@@ -5,9 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.columns import is_floating, is_missing, value
+from ..functions.columns import is_floating, value
 from ..functions.stats import iqr_fences, quantiles
 from .profile import null_profile
 
@@ -152,14 +151,3 @@ def harmonize_values(c: Column, synonyms: dict[str, list[str]], keep_other: bool
     if out is None:
         return t
     return out.otherwise(t if keep_other else F.lit(None).cast("string"))
-
-
-def missing_text(df: DataFrame, col: str) -> Column:
-    return is_missing(df, col)
-
-
-__all__ = [
-    "select_columns", "filter_rows", "replace_values", "sparse_columns", "drop_sparse_columns",
-    "drop_null_target", "trim_outliers", "trim_outliers_fitted", "trim_outliers_in_class",
-    "harmonize_values", "nan_to_null", "T",
-]

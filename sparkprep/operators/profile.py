@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import is_floating, is_missing, is_numeric, value
+from ..functions.columns import is_missing, is_numeric, value
 from ..functions.stats import iqr_fences, quantiles
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import value
 from ..operators import clean, impute, numeric, profile, sampling
 from ..operators.join import label_intervals
 from ..operators.stages import MinMaxScale, NumericFill, fit_apply

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import date_feature, parse_radix, parse_timestamp, time_seconds, value
+from ..functions.columns import date_feature, parse_radix, parse_timestamp, time_seconds
 from ..operators import clean, encode, expand, impute, model, numeric, profile, sampling
 from ..operators.join import compare_variants
 from ..session import work_path

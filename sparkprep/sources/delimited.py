@@ -94,3 +94,34 @@ def heat_documents(files: DataFrame, shift_hours: int = -9) -> tuple[DataFrame,
         *[number(F.col(c)).alias(c.lower()) for c in HEAT_NUMBERS], F.col("REG_DT").alias("reg_dt"))
     bad = f.filter(~good).select("file_name", "line_no", F.col("line").alias("raw"))
     return rows, bad
+
+
+def csv_scan(spark: SparkSession, path: str, keep: list[str] | None = None, date_cols: list[str] | None = None,
+             sep: str = ",", schema=None, date_format: str | None = None) -> DataFrame:
+    """A headed CSV file or folder as a DataFrame: typed by ``schema`` (inferred when not
+    given), optionally only the ``keep`` columns, with ``date_cols`` parsed to timestamps."""
+    reader = spark.read.option("header", True).option("sep", sep)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    df = reader.csv(path)
+    if keep:
+        df = df.select(*keep)
+    for c in date_cols or []:
+        ts = F.try_to_timestamp(F.col(c), F.lit(date_format)) if date_format else F.col(c).try_cast("timestamp")
+        df = df.withColumn(c, ts.cast("timestamp_ntz"))
+    return df
+
+
+def csv_dir_scan(spark: SparkSession, path: str, limit: int, sep: str = ",", schema=None) -> DataFrame:
+    """The first ``limit`` CSV files of a folder in name order, stacked into one DataFrame.
+
+    File names are listed with the binary-file source (contents are not read for the
+    listing), and only the chosen files are parsed, in one read.
+    """
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
+               .select("path").orderBy(F.element_at(F.split("path", "/"), -1)).limit(limit))
+    paths = [r["path"] for r in listing.collect()]
+    if not paths:
+        return spark.createDataFrame([], schema) if schema is not None else spark.createDataFrame([], "value string")
+    reader = spark.read.option("header", True).option("sep", sep)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(paths)

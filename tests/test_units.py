@@ -216,3 +216,15 @@ def test_json_flatten_long(spark):
     assert out[(1, "a")] == "1" and out[(1, "b")] == '{"c":[1,2]}' and out[(2, "a")] == "x" and out[(2, "d")] == "true"
     assert out[(3, "a")] is None and out[(4, "d")] is None and out[(5, "b")] is None
     assert len(out) == 5 * 3
+
+
+def test_csv_scans(spark, tmp_path):
+    from sparkprep.sources.delimited import csv_dir_scan, csv_scan
+
+    # small made-up CSV files for the reader test
+    for i in range(4):
+        (tmp_path / f"f{i}.csv").write_text(f"a;b;when\n{i};x{i};2021-01-0{i + 1} 10:00:00\n", encoding="utf-8")
+    one = csv_scan(spark, str(tmp_path / "f2.csv"), keep=["a", "when"], date_cols=["when"], sep=";").collect()
+    assert len(one) == 1 and one[0].a == 2 and str(one[0].when) == "2021-01-03 10:00:00"
+    first = csv_dir_scan(spark, str(tmp_path), 3, sep=";").collect()
+    assert sorted(r.a for r in first) == [0, 1, 2]

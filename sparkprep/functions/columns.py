@@ -37,6 +37,11 @@ def is_missing(df: DataFrame, col: str) -> Column:
     return c.isNull()
 
 
+def strip(c: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def parse_radix(c: Column) -> Column:
     """Binary (0b), hexadecimal (0x) or decimal text to a signed 64-bit integer.
 
@@ -44,7 +49,7 @@ def parse_radix(c: Column) -> Column:
     the signed 64-bit range gives null. Leading zeros are dropped before the length checks
     that keep ``conv`` from overflowing.
     """
-    t = F.lower(F.trim(c))
+    t = F.lower(strip(c))
     bin_digits = F.regexp_replace(F.substring(t, 3, 1 << 20), "^0+", "")
     hex_digits = F.regexp_replace(F.substring(t, 3, 1 << 20), "^0+", "")
     dec_digits = F.regexp_replace(t, "^0+", "")
@@ -78,12 +83,16 @@ def text_slice(c: Column, start: int, end: int) -> Column:
 
 def parse_timestamp(c: Column, formats: list[str]) -> Column:
     """Trimmed text to TIMESTAMP_NTZ, the first matching format winning; null otherwise."""
-    t = F.trim(c)
-    return F.coalesce(*[F.try_to_timestamp(t, F.lit(fmt)) for fmt in formats]).cast("timestamp_ntz")
+    t = strip(c)
+    # Read and written back in UTC, so that no hour is missing or doubled in the session's zone.
+    found = F.coalesce(*[F.try_to_timestamp(F.concat(t, F.lit(" UTC")), F.lit(f"{fmt} VV")) for fmt in formats])
+    seconds = (F.unix_micros(found) / 1_000_000).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
 
 
 _HMS = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
-_AMPM = r"^([0-9]{1,2}):([0-9]{2}) ?([AaPp][Mm])$"
+_AMPM = r"^([0-9]{1,2}):([0-9]{2}) ([AaPp][Mm])$"
 
 
 def time_seconds(c: Column) -> Column:
@@ -142,4 +151,5 @@ def date_feature(ts: Column, feature: str) -> Column:
 def shift_iso_text(ts: Column, hours: int) -> Column:
     """Timestamp shifted by whole hours, as ``yyyy-MM-dd'T'HH:mm:ss.SSS`` text (no zone)."""
     shifted = ts + F.make_dt_interval(F.lit(0), F.lit(int(hours)), F.lit(0), F.lit(0))
-    return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSS")
+    text = shifted.cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))

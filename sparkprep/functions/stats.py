@@ -2,38 +2,36 @@
 
 ``quantiles`` returns linearly interpolated quantiles (position p(n-1) of the sorted values,
 as pandas and DuckDB's ``quantile_cont`` do). Spark's exact ``percentile`` keeps every distinct
-value of a column in a single final task, which does not survive a large table. Instead:
-
-1. one aggregate finds ``n`` and ``percentile_approx`` brackets around every target rank,
-2. one aggregate counts the values below each bracket and collects only the values strictly
-   inside it (about ``6 n / accuracy`` of them), from which the exact order statistics follow.
-
-Brackets are refined again when they would still be too wide, and small inputs use
-``percentile`` directly. Every pass is a partial-plus-final aggregate over all requested
-columns at once, so a fit costs a fixed number of jobs, not one per column.
+value of a column in a single final task, which does not survive a large table. Instead an
+approximate pass brackets each wanted rank, and a second pass counts the values below the
+bracket and gathers the few strictly inside it. While a bracket may still hold more than
+``COLLECT_LIMIT`` values, it is counted and narrowed by another approximate pass over its own
+values. Every pass is a partial-plus-final aggregate over all requested columns at once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-ACCURACY = 100_000          # percentile_approx accuracy: rank error <= n / ACCURACY
-SMALL_N = 100_000           # at or below this count, exact ``percentile`` is cheap
-COLLECT_LIMIT = 2_000_000   # most values gathered for one bracket
+ACCURACY = 100_000      # percentile_approx accuracy: rank error <= n / ACCURACY
+COLLECT_LIMIT = 5_000   # most values gathered for one bracket
 
 
-def clean_value(df: DataFrame, col: str) -> Column:
-    """The column with NaN turned into null (NaN counts as missing everywhere here)."""
-    dtype = df.schema[col].dataType
-    c = F.col(col)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
-    return c.cast("double")
+@dataclass
+class _Bracket:
+    """Closed value range that holds the ranks ``low`` and ``high``; ``most`` values at most lie strictly inside."""
+
+    name: str
+    start: float
+    stop: float
+    low: int
+    high: int
+    most: float
 
 
 def _interp(lo_v: float, hi_v: float, frac: float) -> float:
@@ -71,123 +69,67 @@ def quantiles(
                 for i, k in enumerate(names)}
 
     eps = 1.0 / accuracy
-    bracket_probs: list[float] = []
-    for p in probs:
-        bracket_probs += [max(0.0, p - 3 * eps), min(1.0, p + 3 * eps)]
-    aggs = []
+    around = [min(1.0, max(0.0, p + side * 3 * eps)) for p in probs for side in (-1, 1)]
+    row = df.agg(*[F.count(exprs[k]).alias(f"n{i}") for i, k in enumerate(names)],
+                 *[F.percentile_approx(exprs[k], around, accuracy).alias(f"b{i}") for i, k in enumerate(names)]).first()
+    counts = {k: int(row[f"n{i}"]) for i, k in enumerate(names)}
+    if counts_out is not None:
+        counts_out.update(counts)
+    open_: dict[tuple[str, int], _Bracket] = {}
     for i, k in enumerate(names):
-        aggs.append(F.count(exprs[k]).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(exprs[k], bracket_probs, accuracy).alias(f"b{i}"))
-    row = df.agg(*aggs).first()
+        for j, p in enumerate(probs if counts[k] else []):
+            low = math.floor(p * (counts[k] - 1))
+            start, stop = map(float, row[f"b{i}"][2 * j : 2 * j + 2])
+            open_[k, j] = _Bracket(k, start, stop, low, min(low + 1, counts[k] - 1), 8 * eps * counts[k] + 2)
+    found: dict[tuple[str, int], tuple[float, float]] = {}
+    while open_:
+        open_ = _narrowed(df, exprs, open_, found, accuracy)
 
-    result: dict[str, list[float | None]] = {}
-    small: list[str] = []
-    # per (name, prob index): [lo, hi, k0, k1, frac]
-    brackets: dict[tuple[str, int], list] = {}
-    counts: dict[str, int] = {}
-    for i, k in enumerate(names):
-        n = int(row[f"n{i}"])
-        counts[k] = n
-        if counts_out is not None:
-            counts_out[k] = n
-        if n == 0:
-            result[k] = [None] * len(probs)
-        elif n <= SMALL_N:
-            small.append(k)
+    def at(k: str, j: int) -> float | None:
+        return _interp(*found[k, j], probs[j] * (counts[k] - 1) % 1) if counts[k] else None
+
+    return {k: [at(k, j) for j in range(len(probs))] for k in names}
+
+
+def _narrowed(df: DataFrame, exprs: dict[str, Column], open_: dict, found: dict, accuracy: int) -> dict:
+    """Count all brackets, settle those with few values, and return narrower ones for the others."""
+    aggs = []
+    for i, b in enumerate(open_.values()):
+        c = exprs[b.name]
+        inside = (c > F.lit(b.start)) & (c < F.lit(b.stop))
+        aggs += [F.count_if(c < F.lit(b.start)).alias(f"below{i}"), F.count_if(c == F.lit(b.start)).alias(f"start{i}"),
+                 F.count_if(inside).alias(f"inside{i}"), F.count_if(c == F.lit(b.stop)).alias(f"stop{i}")]
+        if b.most <= COLLECT_LIMIT:
+            aggs.append(F.collect_list(F.when(inside, c)).alias(f"values{i}"))
+    row = df.agg(*aggs).first()
+    later, narrow = {}, {}
+    for i, (key, b) in enumerate(open_.items()):
+        below, inside = row[f"below{i}"], row[f"inside{i}"]
+        first = below + row[f"start{i}"]  # rank of the first value strictly inside
+        last = first + inside + (row[f"stop{i}"] if b.stop > b.start else 0)
+        if b.low < below or b.high >= last:  # the approximate pass missed a rank: open that side
+            start, stop = (-math.inf if b.low < below else b.start), (math.inf if b.high >= last else b.stop)
+            later[key] = _Bracket(b.name, start, stop, b.low, b.high, math.inf)
+        elif b.most <= COLLECT_LIMIT or b.high < first or b.low >= first + inside:
+            values = sorted(row[f"values{i}"]) if b.most <= COLLECT_LIMIT else []
+            rank = lambda r: b.start if r < first else b.stop if r >= first + inside else values[r - first]
+            found[key] = (rank(b.low), rank(b.high))
+        elif inside <= COLLECT_LIMIT:
+            later[key] = replace(b, most=inside)
         else:
-            b = row[f"b{i}"]
-            for j, p in enumerate(probs):
-                pos = p * (n - 1)
-                k0 = int(math.floor(pos))
-                k1 = min(k0 + 1, n - 1)
-                brackets[(k, j)] = [float(b[2 * j]), float(b[2 * j + 1]), k0, k1, pos - k0]
-
-    exact_fallback: set[str] = set(small)
-    values: dict[tuple[str, int], list[float]] = {}
-    pending = dict(brackets)
-    for _round in range(6):
-        if not pending:
-            break
+            narrow[key] = (b, first, inside)
+    if narrow:
         aggs = []
-        plan = []
-        for idx, ((k, j), (lo, hi, k0, k1, _f)) in enumerate(pending.items()):
-            c = exprs[k]
-            est = 6 * eps * counts[k] + 2
-            collect = est <= COLLECT_LIMIT
-            aggs += [
-                F.count_if(c < F.lit(lo)).alias(f"lt{idx}"),
-                F.count_if(c == F.lit(lo)).alias(f"eqlo{idx}"),
-                F.count_if(c == F.lit(hi)).alias(f"eqhi{idx}"),
-                F.count_if((c > F.lit(lo)) & (c < F.lit(hi))).alias(f"in{idx}"),
-            ]
-            if collect:
-                aggs.append(F.collect_list(F.when((c > F.lit(lo)) & (c < F.lit(hi)), c)).alias(f"v{idx}"))
-            plan.append(((k, j), idx, collect))
-        r = df.agg(*aggs).first()
-        nxt: dict[tuple[str, int], list] = {}
-        refine: list[tuple[tuple[str, int], float, float, int]] = []
-        for (key, idx, collect) in plan:
-            lo, hi, k0, k1, _f = pending[key]
-            lt, eqlo, eqhi, inner = (int(r[f"lt{idx}"]), int(r[f"eqlo{idx}"]),
-                                     int(r[f"eqhi{idx}"]), int(r[f"in{idx}"]))
-            if hi == lo:
-                eqhi = 0
-            top = lt + eqlo + inner + eqhi  # ranks [lt, top) lie inside [lo, hi]
-            if not (lt <= k0 and k1 < top):
-                exact_fallback.add(key[0])
-                continue
-            if collect:
-                seq_vals = sorted(r[f"v{idx}"])
-                def at(rank: int) -> float:
-                    off = rank - lt
-                    if off < eqlo:
-                        return lo
-                    off -= eqlo
-                    if off < len(seq_vals):
-                        return seq_vals[off]
-                    return hi
-                values[key] = [at(k0), at(k1)]
-            else:
-                # narrow the bracket inside (lo, hi) with another approximate pass
-                refine.append((key, lt + eqlo, inner, idx))
-        if refine:
-            aggs = []
-            for n_i, (key, base, inner, _idx) in enumerate(refine):
-                lo, hi, k0, k1, _f = pending[key]
-                c = exprs[key[0]]
-                inside = F.when((c > F.lit(lo)) & (c < F.lit(hi)), c)
-                p0 = (k0 - base) / max(inner, 1)
-                p1 = (k1 - base + 1) / max(inner, 1)
-                ps = [min(1.0, max(0.0, p0 - 3 * eps)), min(1.0, max(0.0, p1 + 3 * eps))]
-                aggs.append(F.percentile_approx(inside, ps, accuracy).alias(f"r{n_i}"))
-            rr = df.agg(*aggs).first()
-            for n_i, (key, base, inner, _idx) in enumerate(refine):
-                lo, hi, k0, k1, f = pending[key]
-                b = rr[f"r{n_i}"]
-                if b is None:
-                    exact_fallback.add(key[0])
-                    continue
-                new_lo = lo if k0 < base else float(b[0])
-                new_hi = float(b[1])
-                nxt[key] = [new_lo, max(new_hi, new_lo), k0, k1, f]
-        pending = {k: v for k, v in nxt.items() if k[0] not in exact_fallback}
-
-    if exact_fallback:
-        fb = sorted(exact_fallback)
-        r = df.agg(*[F.percentile(exprs[k], probs).alias(f"e{i}") for i, k in enumerate(fb)]).first()
-        for i, k in enumerate(fb):
-            v = r[f"e{i}"]
-            result[k] = list(v) if v is not None else [None] * len(probs)
-    for k in names:
-        if k in result:
-            continue
-        out = []
-        for j in range(len(probs)):
-            _lo, _hi, _k0, _k1, frac = brackets[(k, j)]
-            v0, v1 = values[(k, j)]
-            out.append(_interp(v0, v1, frac))
-        result[k] = out
-    return result
+        for i, (b, first, inside) in enumerate(narrow.values()):
+            c = exprs[b.name]
+            ends = [min(1.0, max(0.0, (r - first) / inside + side * 3 / accuracy)) for r, side in ((b.low, -1), (b.high + 1, 1))]
+            aggs.append(F.percentile_approx(F.when((c > F.lit(b.start)) & (c < F.lit(b.stop)), c), ends, accuracy).alias(f"b{i}"))
+        row = df.agg(*aggs).first()
+        for i, (key, (b, first, inside)) in enumerate(narrow.items()):
+            start = b.start if b.low < first else float(row[f"b{i}"][0])
+            stop = b.stop if b.high >= first + inside else float(row[f"b{i}"][1])
+            later[key] = _Bracket(b.name, start, stop, b.low, b.high, 8 / accuracy * inside + 2)
+    return later
 
 
 def iqr_fences(q1: float | None, q3: float | None, k: float) -> tuple[float | None, float | None]:
@@ -195,24 +137,3 @@ def iqr_fences(q1: float | None, q3: float | None, k: float) -> tuple[float | No
         return None, None
     iqr = q3 - q1
     return q1 - k * iqr, q3 + k * iqr
-
-
-def central_moment_aggs(c: Column, prefix: str) -> list[Column]:
-    """Count, mean and the 2nd-4th central moments' building blocks via Spark's own aggregates.
-
-    Spark's ``skewness`` and ``kurtosis`` are population forms computed with a numerically
-    stable streaming update, so they are used as the base and corrected where needed.
-    """
-    return [
-        F.count(c).alias(f"{prefix}_n"),
-        F.skewness(c).alias(f"{prefix}_g1"),
-        F.kurtosis(c).alias(f"{prefix}_g2"),
-        F.var_pop(c).alias(f"{prefix}_m2"),
-    ]
-
-
-def sample_skew(n: int, g1: float | None, m2: float | None) -> float | None:
-    """Bias-corrected sample skewness G1 = g1 sqrt(n(n-1)) / (n-2); None when undefined."""
-    if g1 is None or n is None or n < 3 or m2 is None or m2 == 0 or (isinstance(g1, float) and math.isnan(g1)):
-        return None
-    return g1 * math.sqrt(n * (n - 1)) / (n - 2)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_floating, value
+from ..functions.columns import is_floating, strip, value
 from ..functions.stats import iqr_fences, quantiles
 from .profile import null_profile
 
@@ -142,7 +142,7 @@ def harmonize_values(c: Column, synonyms: dict[str, list[str]], keep_other: bool
 
     Other non-null spellings are kept trimmed (or null with ``keep_other=False``).
     """
-    t = F.trim(c)
+    t = strip(c)
     key = F.lower(t)
     out = None
     for canon, spellings in synonyms.items():

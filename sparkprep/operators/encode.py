@@ -1,26 +1,26 @@
-"""Category encoders. Fitting collects the (capped) list of categories, so the fitted schema
-is frozen and applying an encoder is a single projection with a literal lookup map, with no
-join against the data."""
+"""Category encoders. Codes are a table of their own that is joined to the data, however many
+categories there are; one-hot columns and short class lists are literals in a projection."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 10_000
 
+def coded(df: DataFrame, col: str, codes: DataFrame, out: str) -> DataFrame:
+    """Add each row's code from a table of (``_value``, ``_code``); unseen and null values give null."""
+    joined = df.join(codes, F.col(col) == F.col("_value"), "left").withColumn(out, F.col("_code"))
+    return joined.drop("_value", "_code")
 
-def _collect_capped(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{what}: more than {MAX_CATEGORIES} categories")
-    return rows
+
+def _numbered(values: DataFrame, *order: str) -> DataFrame:
+    """Codes 0 to k-1 of distinct values; the window spans the values, not the data."""
+    return values.select("_value", (F.row_number().over(Window.orderBy(*order)) - 1).alias("_code"))
 
 
 def fit_label_codes(df: DataFrame, col: str) -> list:
     """Sorted distinct non-null values (in the column's own type and order)."""
-    rows = _collect_capped(df.select(col).filter(F.col(col).isNotNull()).distinct(), f"label {col}")
-    return sorted(r[0] for r in rows)
+    return sorted(r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct().collect())
 
 
 def lookup(values: dict, c: Column, dtype: str = "int") -> Column:
@@ -33,9 +33,8 @@ def lookup(values: dict, c: Column, dtype: str = "int") -> Column:
 
 def encode_label(df: DataFrame, col: str, out: str = "y") -> tuple[DataFrame, list]:
     """Code sorted distinct values 0..k-1; null stays null."""
-    classes = fit_label_codes(df, col)
-    codes = {v: i for i, v in enumerate(classes)}
-    return df.withColumn(out, lookup(codes, F.col(col))), classes
+    values = df.select(F.col(col).alias("_value")).filter("_value is not null").distinct()
+    return coded(df, col, _numbered(values, "_value"), out), fit_label_codes(df, col)
 
 
 def fit_onehot(df: DataFrame, col: str) -> list:
@@ -52,16 +51,12 @@ def encode_onehot(df: DataFrame, col: str, categories: list | None = None, drop_
     return out.drop(col) if drop_source else out
 
 
-def fit_ordered(df: DataFrame, col: str, y: str) -> dict:
-    """Categories ordered by ascending mean target, ties by value; codes 0..k-1."""
-    means = df.filter(F.col(y).isNotNull()).groupBy(col).agg(F.avg(F.col(y)).alias("m"))
-    rows = _collect_capped(means, f"ordinal {col}")
-    ordered = sorted(((r["m"], r[col]) for r in rows), key=lambda t: (t[0], t[1]))
-    return {v: i for i, (_m, v) in enumerate(ordered)}
+def fit_ordered(df: DataFrame, col: str, y: str) -> DataFrame:
+    """Codes of categories by ascending mean target, ties by value."""
+    known = df.filter(F.col(y).isNotNull() & F.col(col).isNotNull())
+    return _numbered(known.groupBy(F.col(col).alias("_value")).agg(F.avg(y).alias("_mean")), "_mean", "_value")
 
 
 def encode_ordered(df: DataFrame, col: str, y: str, suffix: str | None = "_ordinal") -> DataFrame:
     """Code categories by ascending mean target; unseen categories give null."""
-    codes = fit_ordered(df, col, y)
-    name = f"{col}{suffix}" if suffix else col
-    return df.withColumn(name, lookup(codes, F.col(col)))
+    return coded(df, col, fit_ordered(df, col, y), f"{col}{suffix}" if suffix else col)

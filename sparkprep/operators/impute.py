@@ -207,6 +207,8 @@ def fit_em(df: DataFrame, cols: list[str], tol: float = 1e-10, max_iter: int = 1
         mu, sigma = new_mu, new_sigma
         if max(d_mu, d_s) <= tol:
             break
+    else:
+        raise ValueError(f"expectation-maximisation did not converge in {max_iter} iterations")
     return mu, sigma
 
 

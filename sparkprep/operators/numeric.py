@@ -223,12 +223,12 @@ def _mle_lambda(df: DataFrame, v: Column, transform, log_jac: Column, lo: float
             center = grid[best_i]
             lo, hi = center - width, center + width
             if width > 1e3:
-                return grid[best_i]
+                raise ValueError("the likelihood has no maximum within a lambda of 1,000")
             continue
         if step < tol:
             return grid[best_i]
         lo, hi = grid[best_i] - step, grid[best_i] + step
-    return grid[best_i]
+    raise ValueError("the search for lambda did not converge")
 
 
 def transform_boxcox(df: DataFrame, col: str, lam: float | None = None, out: str | None = None):

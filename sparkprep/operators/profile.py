@@ -350,7 +350,7 @@ def ks_two_sample(df: DataFrame, cols: list[str], in_a: Column, spark: SparkSess
            .withColumn("fa", F.col("oa") + F.sum("ca").over(wi))
            .withColumn("fb", F.col("ob") + F.sum("cb").over(wi)))
     gaps = cum.join(F.broadcast(totals), "column").groupBy("column").agg(
-        F.max(F.abs(F.col("fa") / F.col("na") - F.col("fb") / F.col("nb"))).alias("d"))
+        F.max(F.abs(F.try_divide("fa", "na") - F.try_divide("fb", "nb"))).alias("d"))
     names = (df.sparkSession.createDataFrame([(c,) for c in cols], "column string"))
     out = (names.join(totals, "column", "left").join(gaps, "column", "left")
            .select("column", F.coalesce("na", F.lit(0)).cast("bigint").alias("n_a"),

@@ -349,7 +349,7 @@ def compressor_stream_prepare(spark: SparkSession, data_dir: str, work: str | No
     root = work or work_path(spark, "compressor_stream")
     batch = readings(spark, data_dir)
     fit_and_save(batch, STREAM_COLS, KEY, f"{root}/model")
-    stream_prepare(spark, data_dir, f"{TABLE}.parquet", batch.schema, f"{root}/model", ["unit_id", "ts"], KEY,
+    stream_prepare(spark, f"{data_dir}/{TABLE}.parquet", batch.schema, f"{root}/model", ["unit_id", "ts"], KEY,
                    f"{root}/out", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out").select(KEY, "unit_id", "ts", *STREAM_COLS)
 

@@ -55,19 +55,26 @@ class Spec:
 
 
 def draft(df: DataFrame, spec: Spec) -> tuple[DataFrame, list]:
-    """Target coding, expansions and column/row removal shared by every strategy."""
+    """Target coding, split, expansions and column removal shared by every strategy.
+
+    The split comes first, so that nothing is learnt from test rows.
+    """
     if spec.keep_col:
         df = df.select(*spec.keep_col)
     df, classes = encode.encode_label(df, spec.y_col, "_y")
-    df = df.drop(spec.y_col).withColumnRenamed("_y", spec.y_col)
+    df = clean.drop_null_target(df.drop(spec.y_col).withColumnRenamed("_y", spec.y_col), spec.y_col)
+    if spec.test_size is not None:
+        df = sampling.split_stratified(df, spec.y_col, spec.id_cols[0], spec.test_size, spec.seed)
+    else:
+        df = df.withColumn("split", F.lit("full"))
     for c in spec.dict_col:
-        df = expand.flatten_json(df, c)
+        df = expand.flatten_json(df, c, expand.fit_json_types(_fit_on(df, spec), c))
     for c in spec.non_dec_col:
         df = df.withColumn(f"dec_{c}", parse_radix(F.col(c))).drop(c)
     for c in spec.sentence_col:
         df = expand.embed_text(df, c, dim=spec.embedding_dim)
     for c, dim in spec.vector_col.items():
-        df = expand.vector_pca(df, c, dim, spec.pca_components)
+        df = expand.vector_pca(df, c, dim, spec.pca_components, fit_on=_fit_on(df, spec))
     for c, (a, b) in spec.mixed.items():
         df = expand.split_mixed(df, c, a, b)
     for c in spec.date_col:
@@ -75,9 +82,8 @@ def draft(df: DataFrame, spec: Spec) -> tuple[DataFrame, list]:
         df = df.withColumns({f"{c}_{f}": date_feature(ts, f) for f in ("year", "month", "day", "time_seconds")}).drop(c)
     for c in spec.time_col:
         df = df.withColumn(f"{c}_time_seconds", time_seconds(F.col(c))).drop(c)
-    df, _report = clean.drop_sparse_columns(df, spec.null_threshold, keep=[spec.y_col, *spec.id_cols])
-    df = clean.drop_null_target(df, spec.y_col)
-    return df, classes
+    _kept, report = clean.drop_sparse_columns(_fit_on(df, spec), spec.null_threshold, keep=[spec.y_col, "split", *spec.id_cols])
+    return df.drop(*(r["column"] for r in report.filter("not kept").collect())), classes
 
 
 def roles(df: DataFrame, spec: Spec) -> dict[str, list[str]]:
@@ -97,14 +103,9 @@ def prepare(df: DataFrame, spec: Spec, root: str) -> DataFrame:
     """Run the whole preparation; returns the scaled rows of every strategy."""
     spark: SparkSession = df.sparkSession
     base, _classes = draft(df, spec)
-    if spec.test_size is not None:
-        key = spec.id_cols[0]
-        base = sampling.split_stratified(base, spec.y_col, key, spec.test_size, spec.seed)
-    else:
-        base = base.withColumn("split", F.lit("full"))
     base = base.checkpoint(eager=True)
     stage_sink(base, root, "draft")
-    r = roles(base, spec)
+    r = roles(_fit_on(base, spec), spec)
     numeric_cols = [c for c in r["discrete"] + r["continuous"] if is_numeric(base.schema[c].dataType)]
     cats = r["categorical"]
     fit = _fit_on(base, spec)
@@ -117,8 +118,7 @@ def prepare(df: DataFrame, spec: Spec, root: str) -> DataFrame:
         fit_cat = encode.encode_onehot(fit_cat, c, categories=levels)
     for c in [c for c in cats if c not in spec.ohe]:
         codes = encode.fit_ordered(fit_cat, c, spec.y_col)
-        cat = cat.withColumn(c, encode.lookup(codes, F.col(c)))
-        fit_cat = fit_cat.withColumn(c, encode.lookup(codes, F.col(c)))
+        cat, fit_cat = encode.coded(cat, c, codes, c), encode.coded(fit_cat, c, codes, c)
     fills = impute.fit_numeric_fill(fit, numeric_cols, spec.null_imp)
     outs = []
     for strategy in spec.null_imp:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import parse_timestamp, shift_iso_text
+
 BOM = "\ufeff"  # UTF-8 byte-order mark as decoded text
 
 
@@ -57,7 +59,7 @@ def strict_ts(c: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text (exact shape) to TIMESTAMP_NTZ, else null."""
     t = F.trim(c)
     shape = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    return F.when(shape, F.try_to_timestamp(t, F.lit(TS_FORMAT))).cast("timestamp_ntz")
+    return F.when(shape, parse_timestamp(t, [TS_FORMAT]))
 
 
 TYPED_SCHEMA = T.StructType([
@@ -80,18 +82,16 @@ def heat_typed(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad
 
 
-def heat_documents(files: DataFrame, shift_hours: int = -9) -> tuple[DataFrame, DataFrame]:
+def heat_documents(files: DataFrame, shift_hours: int = -9, line_numbers: bool = False) -> tuple[DataFrame, DataFrame]:
     """Search-document rows (lower-case fields, DATE shifted and written as ISO text with
     milliseconds, REG_DT text unchanged) and the quarantine of malformed lines."""
-    from ..functions.columns import shift_iso_text
-
     f = heat_fields(files)
     date = strict_ts(F.col("DATE"))
     f = f.withColumn("_date", date)
     good = F.col("_ok") & F.col("_date").isNotNull()
     rows = f.filter(good).select(
         "file_name", shift_iso_text(F.col("_date"), shift_hours).alias("date"),
-        *[number(F.col(c)).alias(c.lower()) for c in HEAT_NUMBERS], F.col("REG_DT").alias("reg_dt"))
+        *[number(F.col(c)).alias(c.lower()) for c in HEAT_NUMBERS], F.col("REG_DT").alias("reg_dt"), *(["line_no"] if line_numbers else []))
     bad = f.filter(~good).select("file_name", "line_no", F.col("line").alias("raw"))
     return rows, bad
 

@@ -11,10 +11,11 @@ def stage_sink(df: DataFrame, root: str, stage: str, strategy: str | None = None
     """Write one preparation stage (``draft``, ``imputed``, ``trans``, ``scaled``...).
 
     Variants go below ``{root}/{stage}/strategy=...`` so a reader prunes partitions by strategy.
+    Writing a variant again replaces it and leaves the others.
     """
     path = f"{root}/{stage}"
     out = df if strategy is None else df.withColumn("strategy", F.lit(strategy))
-    w = out.write.mode("append" if strategy else "overwrite")
+    w = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if strategy else "static")
     if strategy is not None:
         w = w.partitionBy("strategy")
     if fmt == "csv":

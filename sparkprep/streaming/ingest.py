@@ -23,9 +23,8 @@ def ingest_heat_feed(spark: SparkSession, src_dir: str, sink_dir: str, checkpoin
     files = stream.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("body"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = heat_documents(batch, shift_hours)
-        rows = rows.withColumn("doc_id", F.concat_ws(":", F.col("file_name"), F.col("date"),
-                                                     F.xxhash64(*rows.columns).cast("string")))
+        rows, bad = heat_documents(batch, shift_hours, line_numbers=True)
+        rows = rows.withColumn("doc_id", F.concat_ws(":", "file_name", F.col("line_no").cast("string"))).drop("line_no")
         rows = rows.cache()
         rows.write.mode("overwrite").parquet(f"{sink_dir}/docs/batch={batch_id}")
         action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index")))

@@ -24,12 +24,12 @@ def fit_and_save(batch: DataFrame, cols: list[str], key: str, model_path: str) -
     return fitted
 
 
-def stream_prepare(spark: SparkSession, source_dir: str, pattern: str, schema, model_path: str, keep: list[str],
+def stream_prepare(spark: SparkSession, source: str, schema, model_path: str, keep: list[str],
                    key: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
-    """Apply the saved model to every new file of ``source_dir`` and stop (``availableNow``)."""
+    """Apply the saved model to every new file of the table ``source`` and stop (``availableNow``)."""
     model = PipelineModel.load(model_path)
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    stream = (spark.readStream.schema(schema)
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
     cols = model.stages[0].getInputCols()
     prepared = model.transform(stream.select(key, *keep, *cols)).dropDuplicates([key])
     q = (prepared.writeStream.format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint_dir)

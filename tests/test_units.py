@@ -36,7 +36,7 @@ def test_quartiles_and_fences(spark):
 
 
 def test_exact_quantiles_on_the_bracketed_path(spark):
-    n = stats.SMALL_N * 3 + 17
+    n = 300_017
     df = spark.range(n).select(((F.col("id") * 7919) % n).cast("double").alias("x"))
     q = stats.quantiles(df, {"x": F.col("x")}, [0.0, 0.1, 0.25, 0.5, 0.9, 1.0])["x"]
     expected = np.quantile(np.arange(n, dtype=float), [0.0, 0.1, 0.25, 0.5, 0.9, 1.0])
@@ -44,13 +44,23 @@ def test_exact_quantiles_on_the_bracketed_path(spark):
 
 
 def test_exact_quantiles_with_a_hot_value(spark):
-    n = stats.SMALL_N * 2
+    n = 200_000
     df = spark.range(n).select(F.when(F.col("id") % 3 == 0, F.lit(5.0)).otherwise(F.col("id").cast("double")).alias("x"))
     xs = np.array([5.0 if i % 3 == 0 else float(i) for i in range(n)])
     q = stats.quantiles(df, {"x": F.col("x")}, [0.25, 0.5, 0.75])["x"]
     assert q == pytest.approx(list(np.quantile(xs, [0.25, 0.5, 0.75])), abs=1e-9)
 
 
+def test_exact_quantiles_narrow_until_few_values_are_left(spark, monkeypatch):
+    monkeypatch.setattr(stats, "COLLECT_LIMIT", 20)
+    monkeypatch.setattr(F, "percentile", None)  # nothing may fall back to one task
+    xs = np.concatenate([np.arange(5_000) ** 1.5, np.full(2_000, 77.0), [1e300, -1e300]])
+    df = spark.createDataFrame([(float(x),) for x in xs], "x double").repartition(4)
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0]
+    q = stats.quantiles(df, {"x": F.col("x")}, probs, accuracy=50)["x"]
+    assert q == pytest.approx(list(np.quantile(xs, probs)), rel=1e-12)
+
+
 def test_equal_width_bins(spark):
     df = one_col(spark, [0.0, 1.0, 10.0])
     assert [r.x_bin for r in numeric.bin_equal_width(df, ["x"], 10).collect()] == [0, 0, 9]
@@ -109,7 +119,14 @@ def test_label_codes_sorted(spark):
     df = one_col(spark, ["paid", "default", None, "paid"], "string", "s")
     out, classes = encode.encode_label(df, "s", "y")
     assert classes == ["default", "paid"]
-    assert [r.y for r in out.collect()] == [1, 0, None, 1]
+    assert sorted((str(r.s), r.y) for r in out.collect()) == [("None", None), ("default", 0), ("paid", 1), ("paid", 1)]
+
+
+def test_codes_have_no_limit(spark):
+    df = spark.range(20_000).select(F.concat(F.lit("c"), F.col("id")).alias("c"), (F.col("id") % 7).alias("t"))
+    labels, _classes = encode.encode_label(df, "c", "y")
+    assert labels.agg(F.max("y"), F.count_distinct("y")).first()[:] == (19_999, 20_000)
+    assert encode.encode_ordered(df, "c", "t").agg(F.count_distinct("c_ordinal")).first()[0] == 20_000
 
 
 def test_onehot_unseen_is_all_zero(spark):
@@ -218,6 +235,49 @@ def test_json_flatten_long(spark):
     assert len(out) == 5 * 3
 
 
+def test_json_numbers_keep_their_text_and_objects_are_strict(spark):
+    rows = [(1, '{"a": 1.50, "b": [1.0, "2"]}'), (2, '{"a": 1e3}'), (3, '{"a": 12345678901234567890123}'), (4, "{'a': 1}"), (5, '{"a": 1} x'), (6, '{"a": "7"}'), (7, '{"a": 01}')]
+    df = spark.createDataFrame(rows, "id long, j string")
+    out = {(r.id, r.key): r.value for r in expand.flatten_json_long(df, "j", ["id"]).collect()}
+    assert [out[i, "a"] for i in range(1, 8)] == ["1.50", "1e3", "12345678901234567890123", None, None, "7", None]
+    assert out[1, "b"] == '[1.0,"2"]'
+    wide = expand.flatten_json(df, "j")
+    assert dict(wide.dtypes)["j_a"] == "double" and dict(wide.dtypes)["j_b"] == "string"
+
+
+def test_surrounding_white_space_and_times(spark):
+    from sparkprep.functions.columns import parse_radix, parse_timestamp, shift_iso_text, time_seconds
+
+    row = spark.range(1).select(
+        parse_radix(F.lit("\t0x1F\n")), clean.harmonize_values(F.lit("\tlow \n"), {"L": ["low"]}),
+        time_seconds(F.lit("1:05PM")), time_seconds(F.lit("1:05 PM"))).first()
+    assert row[:] == (31, "L", None, 47100.0)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        at = parse_timestamp(F.lit("2021-03-14 02:30:00"), ["yyyy-MM-dd HH:mm:ss"])
+        row = spark.range(1).select(at.cast("string"), shift_iso_text(at, 0)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row[:] == ("2021-03-14 02:30:00", "2021-03-14T02:30:00.000")
+
+
+def test_stage_written_twice_has_each_row_once(spark, tmp_path):
+    from sparkprep.sources.sinks import stage_sink
+
+    for _ in range(2):
+        for strategy in ("mean", "max"):
+            path = stage_sink(spark.range(5), str(tmp_path), "imputed", strategy)
+    assert spark.read.parquet(path).count() == 10
+
+
+def test_ks_with_an_empty_sample_is_null(spark):
+    from sparkprep.operators import profile
+
+    df = one_col(spark, [1.0, 2.0])
+    assert profile.ks_two_sample(df, ["x"], F.col("x") > 5).first()[:] == ("x", 0, 2, None)
+
+
 def test_csv_scans(spark, tmp_path):
     from sparkprep.sources.delimited import csv_dir_scan, csv_scan
 

@@ -17,8 +17,9 @@ def thin_out(rows: DataFrame, stratum: str, key: str, about: int) -> DataFrame:
     """About ``about`` rows of each stratum (all, where there are fewer), chosen by a hash of the key.
 
     The choice depends on the keys alone, so it repeats whatever the partitioning. Rows
-    whose stratum is null are left out.
+    whose stratum is null are left out. Strata are the classes of a model, so their few sizes
+    go to every task and the rows stay where they are.
     """
     sizes = rows.groupBy(stratum).agg((F.lit(about) / F.count(F.lit(1))).alias("_share"))
     place = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
-    return rows.join(sizes, stratum).where(place < F.col("_share")).drop("_share")
+    return rows.join(F.broadcast(sizes), stratum).where(place < F.col("_share")).drop("_share")

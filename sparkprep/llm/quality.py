@@ -124,7 +124,7 @@ def quality_of(model: OrdinalModel, text: Column, wanted: int) -> Column:
 def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents that carry a quality rating and may be learnt from."""
     known = labels.where(~is_held_out(F.col("doc_id")) & F.col("quality").isNotNull()).select("doc_id", "quality")
-    return docs.select("doc_id", "text").join(thin_out(known, "quality", "doc_id", 1500), "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(thin_out(known, "quality", "doc_id", 1500)), "doc_id")  # about 1,500 ids a grade
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

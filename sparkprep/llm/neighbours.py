@@ -22,7 +22,7 @@ from sparkprep.session import read_table, work_path
 
 BRANCHES = 8
 #: Sampled vectors that a leaf may hold before it is split.
-LEAF = 256
+LEAF = 512
 #: Rows, and queries, that one group of the search compares at most (about).
 BLOCK = 4096
 

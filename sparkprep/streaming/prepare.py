@@ -28,8 +28,9 @@ def stream_prepare(spark: SparkSession, source: str, schema, model_path: str, ke
                    key: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
     """Apply the saved model to every new file of the table ``source`` and stop (``availableNow``)."""
     model = PipelineModel.load(model_path)
+    only = f"{source[:-1]}[{source[-1]}]"  # as a pattern, a table may be one file as well as a folder
     stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(only))
     cols = model.stages[0].getInputCols()
     prepared = model.transform(stream.select(key, *keep, *cols)).dropDuplicates([key])
     q = (prepared.writeStream.format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint_dir)

@@ -137,10 +137,11 @@ def telling_words(examples: DataFrame, text: str, label: str, most: int = 512, l
     for end in (F.left, F.right):
         examples = examples.withColumn("_end", end(text, F.lit(64))).dropDuplicates(["_end"])
     seen = examples.select(F.col(label).alias("y"), F.explode(words).alias("word")).groupBy("word").agg(F.sum("y").alias("a"), F.count("y").alias("n"))
-    size = examples.agg(F.sum(label).alias("pos"), F.count(label).alias("total"))
-    a, n, pos, total = (F.col(c).cast("double") for c in ("a", "n", "pos", "total"))
+    size = examples.agg(F.coalesce(F.sum(label), F.lit(0)), F.count(label)).first()
+    pos, total = (F.lit(float(v)) for v in size)
+    a, n = F.col("a").cast("double"), F.col("n").cast("double")
     evidence = F.try_divide(total * (a * (total - pos) - (n - a) * pos) ** 2, n * (total - n) * pos * (total - pos))
-    best = seen.join(F.broadcast(size)).withColumn("evidence", evidence).where(F.col("evidence") >= least_evidence)  # one row of totals
+    best = seen.withColumn("evidence", evidence).where(F.col("evidence") >= least_evidence)
     return sorted(r.word for r in best.orderBy(F.desc("evidence"), "word").limit(most).select("word").collect())
 
 

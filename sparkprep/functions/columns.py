@@ -95,9 +95,14 @@ _HMS = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
 _AMPM = r"^([0-9]{1,2}):([0-9]{2}) ([AaPp][Mm])$"
 
 
-def time_seconds(c: Column) -> Column:
-    """Time-of-day text (``H:mm:ss`` 24-hour or ``h:mm AM/PM``) to seconds since midnight."""
+def time_seconds(c: Column, short: bool = False) -> Column:
+    """Time-of-day text (``H:mm:ss`` 24-hour or ``h:mm AM/PM``) to seconds since midnight.
+
+    With ``short``, 24-hour times without seconds (``H:mm``) are read too.
+    """
     t = F.trim(c)
+    if short:
+        t = F.when(t.rlike("^[0-9]{1,2}:[0-9]{2}$"), F.concat(t, F.lit(":00"))).otherwise(t)
     h24 = F.regexp_extract(t, _HMS, 1).cast("int")
     m24 = F.regexp_extract(t, _HMS, 2).cast("int")
     s24 = F.regexp_extract(t, _HMS, 3).cast("int")

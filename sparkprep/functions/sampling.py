@@ -42,11 +42,11 @@ def choose_exact(
     key: str,
     seed: int,
     salts: Sequence[str],
-    count_for: Callable[[Column], Column],
+    count_for: Callable[[Column, Column], Column],
     group: str | None = None,
     out_prefix: str = "_chosen_",
 ) -> DataFrame:
-    """Mark exactly ``count_for(n_g)`` (a Column function of the group size) rows of each group ``g`` for each salt.
+    """Mark exactly ``count_for(n_g, g)`` (a function of two columns) rows of each group ``g`` for each salt.
 
     For each salt ``s`` a boolean column ``{out_prefix}{s}`` is added. The chosen rows are the
     ones with the smallest ``(hkey(seed, s, key), key)``; rows that repeat a key (copies) get
@@ -73,7 +73,7 @@ def choose_exact(
     cum = (counts
            .withColumn("before", F.coalesce(F.sum("count").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
            .withColumn("total", F.sum("count").over(wt)))
-    cum = cum.withColumn("need", count_for(F.col("total")).cast("long"))
+    cum = cum.withColumn("need", count_for(F.col("total"), F.col("_g")).cast("long"))
     is_boundary = (F.col("before") < F.col("need")) & (F.col("before") + F.col("count") >= F.col("need"))
     # only the first bucket (for totals) and the boundary bucket of each (salt, group) leave Spark
     rows = cum.filter(is_boundary | (F.col("before") == 0)).collect()
@@ -88,17 +88,15 @@ def choose_exact(
     # 2. inside each boundary bucket: distinct keys ordered by (hash, key) with their copies
     bound_rows: dict[tuple, tuple[int, object, int]] = {}
     if boundary:
-        parts = []
+        # one scan finds the rows of all boundary buckets, with the number still needed there
+        hits: dict[int, list[Column]] = {}
         for (s, g), (b, r_need) in boundary.items():
-            parts.append(
-                base.filter(F.col("_g").eqNullSafe(F.lit(g)) & (F.shiftright(F.col(f"_h{s}"), shift) == b))
-                .groupBy(F.col(f"_h{s}").alias("h"), F.col(key).alias("k")).count()
-                .withColumn("s", F.lit(s)).withColumn("_g", F.lit(g).cast(base.schema["_g"].dataType))
-                .withColumn("r_need", F.lit(r_need))
-            )
-        inner = parts[0]
-        for p in parts[1:]:
-            inner = inner.unionByName(p)
+            in_bucket = F.col("_g").eqNullSafe(F.lit(g)) & (F.shiftright(F.col(f"_h{s}"), shift) == b)
+            hits.setdefault(s, []).append(F.when(in_bucket, F.lit(r_need).cast("long")))
+        marks = F.array(*[F.struct(F.lit(s).alias("s"), F.col(f"_h{s}").alias("h"), F.coalesce(*found, F.lit(None)).alias("r_need"))
+                          for s, found in hits.items()])
+        inner = (base.select("_g", F.col(key).alias("k"), F.inline(F.filter(marks, lambda m: m["r_need"].isNotNull())))
+                 .groupBy("s", "_g", "h", "k", "r_need").count())
         wi = Window.partitionBy("s", "_g").orderBy("h", "k")
         inner = (inner.withColumn("before", F.coalesce(F.sum("count").over(wi.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                  .filter((F.col("before") < F.col("r_need")) & (F.col("before") + F.col("count") >= F.col("r_need"))))

@@ -43,14 +43,16 @@ def pad_square(rgba: np.ndarray, min_side: int) -> np.ndarray:
 
 
 def resize(img: np.ndarray, size: int) -> np.ndarray:
-    """Box-filter resize of a square image (each output pixel averages its source area)."""
+    """Box-filter resize of a square image: each output pixel averages its source area, or repeats
+    the nearest pixel where the image grows."""
     side = img.shape[0]
     edges = np.linspace(0, side, size + 1)
     idx = np.floor(edges).astype(int)
     rows = np.add.reduceat(img.astype(np.float64), idx[:-1], axis=0)
-    rows /= np.diff(idx)[:, None, None]
+    width = np.maximum(np.diff(idx), 1)  # reduceat takes the one pixel of an empty area
+    rows /= width[:, None, None]
     cols = np.add.reduceat(rows, idx[:-1], axis=1)
-    cols /= np.diff(idx)[None, :, None]
+    cols /= width[None, :, None]
     return np.clip(np.rint(cols), 0, 255).astype(np.uint8)
 
 

@@ -1,10 +1,10 @@
 """Model training and evaluation on Spark ML: logistic regression, boosted trees, k-nearest
-neighbours, confusion counts and classification metrics, model persistence, importances."""
+neighbours, confusion counts and classification metrics, importances."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -74,24 +74,17 @@ def assemble(features: list[str], out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="keep")
 
 
-def train_logistic(df: DataFrame, features: list[str], label: str = "label", reg: float | None = None) -> PipelineModel:
-    """L2-regularised logistic regression (binary or multinomial) on assembled features."""
-    n = df.count()
-    lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=reg if reg is not None else 1.0 / max(n, 1),
-                            elasticNetParam=0.0, standardization=True, maxIter=100, family="auto")
-    return Pipeline(stages=[assemble(features), lr]).fit(df)
-
-
 def train_boosted(df: DataFrame, features: list[str], label: str = "label", preset: str = "default",
-                  seed: int = 0) -> PipelineModel:
-    """Gradient-boosted trees for a binary label."""
+                  seed: int = 0, classes: int = 2) -> PipelineModel:
+    """Gradient-boosted trees for labels 0 to ``classes - 1``; above two classes, one model each against the rest."""
     presets = {
         "default": dict(maxIter=40, maxDepth=5, stepSize=0.1),
         "fast": dict(maxIter=15, maxDepth=4, stepSize=0.2),
         "deep": dict(maxIter=60, maxDepth=6, stepSize=0.05),
     }
     gbt = GBTClassifier(featuresCol="features", labelCol=label, seed=seed, maxBins=64, **presets[preset])
-    return Pipeline(stages=[assemble(features), gbt]).fit(df)
+    learner = gbt if classes <= 2 else OneVsRest(classifier=gbt, featuresCol="features", labelCol=label)
+    return Pipeline(stages=[assemble(features), learner]).fit(df)
 
 
 def positive_probability(pred: DataFrame, col: str = "probability", index: int = 1):
@@ -99,8 +92,9 @@ def positive_probability(pred: DataFrame, col: str = "probability", index: int =
 
 
 def feature_importance(model: PipelineModel, features: list[str]) -> list[tuple[str, float]]:
-    """Tree importances min-max scaled to [0, 1], sorted descending (ties by name)."""
-    imp = model.stages[-1].featureImportances.toArray()
+    """Tree importances min-max scaled to [0, 1], sorted descending (ties by name); the mean over one-against-rest models."""
+    trees = getattr(model.stages[-1], "models", [model.stages[-1]])
+    imp = sum(m.featureImportances.toArray() for m in trees) / len(trees)
     lo, hi = float(min(imp)), float(max(imp))
     scaled = [(f, (float(v) - lo) / (hi - lo) if hi > lo else 0.0) for f, v in zip(features, imp)]
     return sorted(scaled, key=lambda t: (-t[1], t[0]))
@@ -123,25 +117,27 @@ def permutation_importance(model: PipelineModel, test: DataFrame, features: list
                            repeats: int = 10, seed: int = 0) -> list[tuple[str, float, float]]:
     """Mean accuracy lost when one feature's test values are shuffled, min-max scaled.
 
-    A shuffle is a seeded permutation: rows are ranked twice by two hash orders and the
-    feature's values move from one rank to the other through an equi-join on the rank.
+    A shuffle is a seeded permutation: rows are ranked twice by two hash orders and values
+    move from one rank to the other through an equi-join on the rank. One join a repeat
+    serves all features: each row is scored once a feature, with that value exchanged.
     """
     from ..functions.sampling import exact_rank
 
     base_pred = model.transform(test)
     base_acc = base_pred.agg(F.avg((F.col("prediction") == F.col(label)).cast("double"))).first()[0]
-    ranked = exact_rank(test, key, seed, "perm:rows").cache()
-    losses = []
-    for f in features:
-        accs = []
-        for r in range(repeats):
-            donor = exact_rank(test.select(key, f), key, seed + r + 1, f"perm:{f}") \
-                .select(F.col("_rank"), F.col(f).alias("_v"))
-            shuffled = ranked.join(donor, "_rank").withColumn(f, F.col("_v")).drop("_v", "_rank")
-            acc = model.transform(shuffled).agg(F.avg((F.col("prediction") == F.col(label)).cast("double"))).first()[0]
-            accs.append(acc)
-        losses.append((f, base_acc - sum(accs) / len(accs)))
+    ranked = exact_rank(test, key, seed, "perm:rows").select("_rank", label, *features).cache()
+    kept = [0.0] * len(features)
+    for r in range(repeats):
+        donor = exact_rank(test.select(key, *features), key, seed + r + 1, "perm:donor") \
+            .select("_rank", *[F.col(f).alias(f"_v{i}") for i, f in enumerate(features)])
+        each = ranked.join(donor, "_rank").withColumn("_feature", F.explode(F.sequence(F.lit(0), F.lit(len(features) - 1))))
+        shuffled = each.select(label, "_feature", *[
+            F.when(F.col("_feature") == i, F.col(f"_v{i}")).otherwise(F.col(f)).alias(f) for i, f in enumerate(features)])
+        right = F.avg((F.col("prediction") == F.col(label)).cast("double")).alias("accuracy")
+        for row in model.transform(shuffled).groupBy("_feature").agg(right).collect():
+            kept[row["_feature"]] += row["accuracy"] / repeats
     ranked.unpersist()
+    losses = [(f, base_acc - accuracy) for f, accuracy in zip(features, kept)]
     lo = min(v for _f, v in losses)
     hi = max(v for _f, v in losses)
     return sorted([(f, v, (v - lo) / (hi - lo) if hi > lo else 0.0) for f, v in losses], key=lambda t: (-t[1], t[0]))
@@ -152,11 +148,3 @@ def rank_results(scores: DataFrame, by: list[tuple[str, bool]], k: int | None =
     order = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in by]
     ranked = scores.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
     return ranked.filter(F.col(rank_col) <= k) if k else ranked
-
-
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
-
-
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)

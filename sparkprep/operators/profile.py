@@ -1,5 +1,5 @@
 """Profiling: null ratios, column roles, quartiles and fences, skewness, correlations,
-histograms, Q-Q tables, variance inflation, kurtosis and entropy, two-sample KS.
+histograms, Q-Q tables, variance inflation, kurtosis and entropy, KS distances.
 
 Every statistic is one partial-plus-final aggregate over all requested columns at once; the
 per-column results are unpivoted inside Spark, so a profile costs one job however many
@@ -12,6 +12,8 @@ import math
 from statistics import NormalDist
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.stat import KolmogorovSmirnovTest
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -318,28 +320,44 @@ def annotate_roles(stats: DataFrame, roles: DataFrame, on: str = "column") -> Da
     return stats.join(F.broadcast(roles), on, "inner")
 
 
-def ks_two_sample(df: DataFrame, cols: list[str], in_a: Column, spark: SparkSession | None = None) -> DataFrame:
+def ks_normal(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Kolmogorov-Smirnov distance of each column to the normal distribution with its own mean
+    and deviation, and the p-value; both null for a column of fewer than two different values."""
+    moments = df.agg(*[f(value(df, c).cast("double")) for c in cols for f in (F.count, F.avg, F.stddev)]).first()
+    rows = []
+    for i, c in enumerate(cols):
+        n, mean, deviation = moments[3 * i : 3 * i + 3]
+        found = (None, None)
+        if deviation:
+            xs = df.select(value(df, c).cast("double").alias("x")).filter(F.col("x").isNotNull())
+            test = KolmogorovSmirnovTest.test(xs, "x", "norm", mean, deviation).first()
+            found = (test["statistic"], test["pValue"])
+        rows.append((c, n, *found))
+    return df.sparkSession.createDataFrame(rows, "column string, n long, d double, p_value double")
+
+
+def ks_two_sample(df: DataFrame, cols: list[str], in_a: Column) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov distance per column between rows where ``in_a`` holds
     and the rest.
 
     Values are counted per (column, value, sample) with map-side combining. The running
-    sums of both empirical CDFs are computed per column over value-range buckets: a small
-    aggregate gives each bucket's totals and offsets, and each bucket is ordered alone, so no
-    task sorts a whole column.
+    sums of both empirical CDFs are computed per column over ranges of about as many rows
+    each: a small aggregate gives each range's totals and offsets, and each range is ordered
+    alone, so no task sorts a whole column, however its values are spread.
     """
-    cells = [F.struct(F.lit(c).alias("column"), value(df, c).alias("x")) for c in cols]
-    long = (df.select(in_a.alias("a"), F.explode(F.array(*cells)).alias("r"))
-            .select("a", "r.column", "r.x").filter(F.col("x").isNotNull()))
-    counts = long.groupBy("column", "x").agg(F.count_if(F.col("a")).alias("ca"), F.count_if(~F.col("a")).alias("cb"))
-    totals = counts.groupBy("column").agg(F.sum("ca").alias("na"), F.sum("cb").alias("nb"))
-    # equal-width value buckets per column: monotone in x, O(1) per value; each bucket's
-    # distinct values are ordered on their own and bucket totals give the offsets
-    nb = 1024
-    rng = counts.groupBy("column").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(nb))
-    bucketed = counts.join(F.broadcast(rng), "column").withColumn(
-        "bucket", F.when(width > 0, F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(nb - 1))).otherwise(F.lit(0))
-    ).drop("lo", "hi")
+    at = range(len(cols))
+    # adding zero makes -0.0 and 0.0 one value for the ranges, as they are for the groups
+    wide = df.select(in_a.alias("a"), *[(value(df, c).cast("double") + F.lit(0.0)).alias(f"x{i}") for i, c in enumerate(cols)])
+    ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grid = [i / ranges for i in range(1, ranges)]
+    edges = wide.agg(*[F.percentile_approx(f"x{i}", grid, max(10_000, 10 * ranges)) for i in at]).first()
+    splits = [[-math.inf, *sorted(set(e or [0.0]) - {-math.inf, math.inf} or {0.0}), math.inf] for e in edges]
+    ranged = Bucketizer(inputCols=[f"x{i}" for i in at], outputCols=[f"b{i}" for i in at], splitsArray=splits,
+                        handleInvalid="keep").transform(wide)
+    cells = [F.struct(F.lit(c).alias("column"), F.col(f"x{i}").alias("x"), F.col(f"b{i}").alias("bucket")) for i, c in enumerate(cols)]
+    long = ranged.select("a", F.inline(F.array(*cells))).filter(F.col("x").isNotNull())
+    bucketed = long.groupBy("column", "bucket", "x").agg(F.count_if(F.col("a")).alias("ca"), F.count_if(~F.col("a")).alias("cb"))
+    totals = bucketed.groupBy("column").agg(F.sum("ca").alias("na"), F.sum("cb").alias("nb"))
     btot = bucketed.groupBy("column", "bucket").agg(F.sum("ca").alias("bca"), F.sum("cb").alias("bcb"))
     wb = Window.partitionBy("column").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offs = btot.select("column", "bucket",

@@ -29,7 +29,7 @@ def _round_half_up(x: Column) -> Column:
 def split_stratified(df: DataFrame, target: str, key: str, test_size: float = 0.2, seed: int = 0,
                      out: str = "split") -> DataFrame:
     """Exactly round(test_size * n) rows of each class are test, the rest train."""
-    chosen = choose_exact(df, key, seed, ["test"], lambda n: _round_half_up(n * F.lit(float(test_size))), group=target)
+    chosen = choose_exact(df, key, seed, ["test"], lambda n, g: _round_half_up(n * F.lit(float(test_size))), group=target)
     return chosen.withColumn(out, F.when(F.col("_chosen_test"), F.lit("test")).otherwise(F.lit("train"))).drop("_chosen_test")
 
 
@@ -53,27 +53,26 @@ def _choose_per_salt(df: DataFrame, key: str, seed: int, salts: list[str], fract
     """``choose_exact`` where each salt has its own fraction (the stacked salt index picks it)."""
     fr = [fractions[s] for s in salts]
     if len(set(fr)) == 1:
-        return choose_exact(df, key, seed, salts, lambda n: _round_half_up(n * F.lit(float(fr[0]))))
+        return choose_exact(df, key, seed, salts, lambda n, g: _round_half_up(n * F.lit(float(fr[0]))))
     # differing fractions: one selection per distinct fraction
     out = df
     for f in sorted(set(fr)):
         group = [s for s in salts if fractions[s] == f]
-        out = choose_exact(out, key, seed, group, lambda n, f=f: _round_half_up(n * F.lit(float(f))))
+        out = choose_exact(out, key, seed, group, lambda n, g, f=f: _round_half_up(n * F.lit(float(f))))
     return out
 
 
 def flip_labels(df: DataFrame, target: str, key: str, rates: dict, seed: int = 0,
                 orig: str | None = None) -> DataFrame:
-    """Flip exactly round(rate * n_c) labels of each binary class c; all flips are chosen
-    before any is applied."""
-    rate_vals = set(rates.values())
-    if len(rate_vals) != 1:
-        raise ValueError("one flip rate for all classes is supported")
-    rate = rate_vals.pop()
-    chosen = choose_exact(df, key, seed, ["flip"], lambda n: _round_half_up(n * F.lit(float(rate))), group=target)
+    """Flip exactly round(rates[c] * n_c) labels of each binary class c; all flips are chosen
+    before any is applied. Classes without a rate, and null labels, stay as they are."""
+    def to_flip(n: Column, g: Column) -> Column:
+        return _round_half_up(n * F.coalesce(*[F.when(g == F.lit(c), F.lit(float(r))) for c, r in rates.items()], F.lit(0.0)))
+
+    chosen = choose_exact(df, key, seed, ["flip"], to_flip, group=target)
     if orig:
         chosen = chosen.withColumn(orig, F.col(target))
-    flipped = F.when(F.col("_chosen_flip") & F.col(target).isin(list(rates)), F.lit(1) - F.col(target)).otherwise(F.col(target))
+    flipped = F.when(F.col("_chosen_flip"), F.lit(1) - F.col(target)).otherwise(F.col(target))
     return chosen.withColumn(target, flipped.cast(df.schema[target].dataType)).drop("_chosen_flip")
 
 
@@ -127,7 +126,7 @@ def union_splits(train: DataFrame, test: DataFrame, col: str = "split") -> DataF
 
 
 def nearest_neighbors(query: DataFrame, ref: DataFrame, qid: str, rid: str, features: list[str], k: int,
-                      exclude_same_id: bool = False, bucket_rows: int = 2000) -> DataFrame:
+                      exclude_self: bool = False, bucket_rows: int = 2000) -> DataFrame:
     """Exact k nearest reference rows of every distinct query id (Euclidean), ties by id.
 
     No all-pairs join: both sides are projected on the reference's first principal axis,
@@ -137,6 +136,8 @@ def nearest_neighbors(query: DataFrame, ref: DataFrame, qid: str, rid: str, feat
     group limit, applied before the shuffle). Distances are flat column arithmetic, so they
     stay inside generated code. Repeated reference rows count separately; repeated query
     rows are identical and are answered once (join the result back on the id).
+    ``exclude_self`` leaves out the query row itself, for a search of a table within itself;
+    other copies of that row stay.
     Returns (query_id, neighbor_id, k, distance).
     """
     from .expand import fit_pca
@@ -166,10 +167,10 @@ def nearest_neighbors(query: DataFrame, ref: DataFrame, qid: str, rid: str, feat
 
     def top_k(cands: DataFrame) -> DataFrame:
         c = cands.withColumn("_d", dist)
-        if exclude_same_id:
-            c = c.filter(F.col("_rid") != F.col("_qid"))
-        w = Window.partitionBy("_qid").orderBy("_d", "_rid")
-        return c.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= k).select("_qid", "_rid", "_k", "_d")
+        own = int(exclude_self)  # the row itself is at distance zero and comes first
+        w = Window.partitionBy("_qid").orderBy("_d", *([F.col("_rid") != F.col("_qid")] if own else []), "_rid")
+        best = c.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= k + own)
+        return best.filter(F.col("_k") > own).select("_qid", "_rid", (F.col("_k") - own).alias("_k"), "_d")
 
     near = qv.withColumn("_b", F.explode(F.sequence(F.col("_qb") - 1, F.col("_qb") + 1)))
     first = top_k(near.join(ref_b.drop("_p"), "_b"))
@@ -209,7 +210,7 @@ def oversample_smote(df: DataFrame, features: list[str], target: str, cls, key:
     if n_new <= 0 or n_min < 2:
         return originals
     minority = clean.filter(F.col(target) == F.lit(cls))
-    nn = nearest_neighbors(minority, minority, key, key, features, k, exclude_same_id=True)
+    nn = nearest_neighbors(minority, minority, key, key, features, k, exclude_self=True)
     ranked = exact_rank(minority, key, seed, "smote").select(F.col("_rank"), F.col(key).alias("_xid"),
                                                            *[value(minority, c).alias(f"_x_{c}") for c in features])
     nbrs = nn.groupBy(F.col("query_id").alias("_xid")).agg(

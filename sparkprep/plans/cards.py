@@ -194,6 +194,12 @@ def card_oversample_random(spark: SparkSession, data_dir: str, seed: int = 0) ->
     return df.filter(F.col(TARGET) == 0).unionByName(extra.select(*df.columns))
 
 
+def card_amount_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far payment amounts are from a normal distribution, as they are and as log(1 + amount)."""
+    df = payments(spark, data_dir).select("Amount", F.log1p("Amount").alias("log1p_amount"))
+    return profile.ks_normal(df, df.columns)
+
+
 def card_smote(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Synthetic fraud rows by SMOTE (k = 5) until fraud is 15% of normal rows."""
     df = payments(spark, data_dir)

@@ -85,12 +85,13 @@ def fit_boosted(spark: SparkSession, data_dir: str, preset: str = "default"):
     train, test = _split(df)
     train = train.cache()
     m = model.train_boosted(train, MODEL_FEATURES, "label", preset=preset)
-    return m, train, test
+    train.unpersist()
+    return m, test
 
 
 def collider_train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees telling signal from background; predictions and P(s) for test events."""
-    m, train, test = fit_boosted(spark, data_dir)
+    m, test = fit_boosted(spark, data_dir)
     scored = m.transform(test)
     p = vector_to_array(F.col("probability"))[1]
     return scored.select(KEY, F.when(F.col("prediction") == 1.0, F.lit("s")).otherwise(F.lit("b")).alias("prediction"),
@@ -99,16 +100,17 @@ def collider_train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collider_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree importances of the boosted model, min-max scaled and sorted."""
-    m, _train, _test = fit_boosted(spark, data_dir)
+    m, _test = fit_boosted(spark, data_dir)
     rows = model.feature_importance(m, MODEL_FEATURES)
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(rows)], "rank int, feature string, importance double")
 
 
 def collider_permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10) -> DataFrame:
     """Mean test accuracy lost when each feature is shuffled (ten seeded permutations)."""
-    m, _train, test = fit_boosted(spark, data_dir, preset="fast")
+    m, test = fit_boosted(spark, data_dir, preset="fast")
     test = test.filter(F.col(TARGET).isNotNull()).cache()
     rows = model.permutation_importance(m, test, MODEL_FEATURES, "label", KEY, repeats=repeats)
+    test.unpersist()
     return spark.createDataFrame([(i + 1, f, loss, s) for i, (f, loss, s) in enumerate(rows)],
                                  "rank int, feature string, accuracy_drop double, importance double")
 

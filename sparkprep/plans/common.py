@@ -1,4 +1,4 @@
-"""Shared pieces of the table jobs: table access, output folders and SQL text helpers."""
+"""Shared pieces of the table jobs: table access and output folders."""
 
 from __future__ import annotations
 
@@ -6,17 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import read_table, work_path
 
-__all__ = ["read_table", "work_path", "table", "sql_unpivot", "sql_list"]
+__all__ = ["read_table", "work_path", "table"]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
-
-
-def sql_list(cols: list[str]) -> str:
-    return ", ".join(f'"{c}"' for c in cols)
-
-
-def sql_unpivot(select_per_column: str, cols: list[str]) -> str:
-    """UNION ALL of one SELECT per column; ``{c}`` in the template is the column name."""
-    return "\nUNION ALL\n".join(select_per_column.format(c=c) for c in cols)

@@ -78,10 +78,13 @@ def draft(df: DataFrame, spec: Spec) -> tuple[DataFrame, list]:
     for c, (a, b) in spec.mixed.items():
         df = expand.split_mixed(df, c, a, b)
     for c in spec.date_col:
-        ts = F.col(c) if not str(df.schema[c].dataType).startswith("String") else parse_timestamp(F.col(c), spec.date_formats)
-        df = df.withColumns({f"{c}_{f}": date_feature(ts, f) for f in ("year", "month", "day", "time_seconds")}).drop(c)
+        kind = df.schema[c].dataType.typeName()
+        ts = parse_timestamp(F.col(c), spec.date_formats) if kind == "string" else F.col(c)
+        # a column of dates alone has no time of day
+        timed = any("H" in f or "h" in f for f in spec.date_formats) if kind == "string" else kind != "date"
+        df = df.withColumns({f"{c}_{f}": date_feature(ts, f) for f in ("year", "month", "day", *["time_seconds"] * timed)}).drop(c)
     for c in spec.time_col:
-        df = df.withColumn(f"{c}_time_seconds", time_seconds(F.col(c))).drop(c)
+        df = df.withColumn(f"{c}_time_seconds", time_seconds(F.col(c), short=True)).drop(c)
     _kept, report = clean.drop_sparse_columns(_fit_on(df, spec), spec.null_threshold, keep=[spec.y_col, "split", *spec.id_cols])
     return df.drop(*(r["column"] for r in report.filter("not kept").collect())), classes
 

@@ -8,9 +8,11 @@ folder is shared storage; the library never invents a machine-local folder there
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -61,17 +63,9 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}{sep}sparkprep/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_fs_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
+def file_system_of(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow file system and plain path of a file or folder: a mounted disk, HDFS or an object store."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri) if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str):

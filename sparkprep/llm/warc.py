@@ -19,12 +19,11 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.session import read_table, work_path
+from sparkprep.session import file_system_of, read_table, work_path
 
 #: Uncompressed size from which a task begins another archive, as one archive is one later task.
 ARCHIVE_BYTES = 256 << 20
@@ -35,10 +34,6 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 FILES = "archive string, records long"
 
 
-def opened(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri) if "://" in uri or uri.startswith("file:") else f"file://{uri}")
-
-
 def record(page: object, url: str | None, payload: bytes, digest: str, first: object, date: str) -> bytes:
     """A response record, or a revisit record that refers to the page with the same payload."""
     revisit = page != first
@@ -72,7 +67,7 @@ def write_archives(pages: DataFrame, root: str, date: str) -> DataFrame:
 
     def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, done, out = TaskContext.get(), [], None
-        system, folder = opened(root)
+        system, folder = file_system_of(root)
         system.create_dir(folder, recursive=True)
 
         def close() -> None:
@@ -152,12 +147,12 @@ def normalise_archives(archives: DataFrame, root: str) -> DataFrame:
 
     def rewrite(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         attempt = TaskContext.get().taskAttemptId()
-        system, folder = opened(root)
+        system, folder = file_system_of(root)
         system.create_dir(folder, recursive=True)
         for part in parts:
             for old in part["archive"]:
                 name = f"{old.rpartition('/')[2].removesuffix('.warc.gz')}-{attempt}.warc.gz"
-                source_system, path = opened(old)
+                source_system, path = file_system_of(old)
                 offset, lines = 0, []
                 with source_system.open_input_stream(path, compression=None) as source, system.open_output_stream(f"{folder}/{name}", compression=None) as out:
                     for head, block in records_of(source):
@@ -182,7 +177,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         page = lambda urn: urn[len("<urn:page:") : -1] if urn else None
         for part in parts:
             for archive in part["archive"]:
-                system, path = opened(archive)
+                system, path = file_system_of(archive)
                 with system.open_input_stream(f"{path}.index") as index:
                     places = [json.loads(line) for line in index.read().decode().splitlines()]
                 rows = []

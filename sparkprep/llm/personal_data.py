@@ -2,10 +2,10 @@
 
 Strict patterns find e-mail and IP addresses, payment cards and international phone numbers.
 Looser ones propose further candidates: long keys, and numbers that fail the strict rules.
-Three kinds of labelers vote on every candidate: its form, lists of known beginnings and
-endings, and the words before it. Expectation-maximisation estimates how reliable each
-labeler is from how the votes agree, and its verdicts train a logistic classifier that
-decides on the further candidates. Strict matches always stay.
+Three kinds of labelers vote on every candidate: how the value is written, lists of known
+beginnings and endings, and the words before it. Expectation-maximisation estimates how
+reliable each labeler is from how the votes agree, and its verdicts train a logistic
+classifier that decides on the further candidates. Strict matches always stay.
 
 Everything runs in Spark's own functions; the votes reach the driver as counts by pattern,
 whose number does not depend on the data.
@@ -13,9 +13,7 @@ whose number does not depend on the data.
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +39,27 @@ KNOWN = {
     "number": (r"^0[1-9][0-9 -]{6,12}$|^[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}$", r"^(?:19|20)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{2}$"),
     "key": (r"^(?:sk-|pk-|ghp_|xox|AKIA|eyJ)|^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$", r"^[a-z]+(?:[-_][a-z0-9]+){2,}$"),
 }
-#: Words shortly before a value that speak for or against personal data.
-CUES = r"(?:mail|contact|phone|tel|call|mobile|fax|card|visa|account|iban|ssn|address|login|user|password|passwd|secret|token|api.?key|key)[^\p{L}]*$"
-COUNTER_CUES = r"(?:version|isbn|issn|order|item|page|chapter|ref|build|commit|sha|hash|serial|figure|table)[^\p{L}]*$"
+#: Ways of writing a value that speak for personal data of a kind, and those that speak against it.
+FORMS = {
+    "email": (r"\.[A-Za-z]{2,}$", r"[0-9]$"),
+    "ip": (r"^(?:0|[1-9][0-9]*)(?:\.(?:0|[1-9][0-9]*)){3}$", r"^0[0-9]|\.0[0-9]"),
+    "card": (r"^[0-9]{16,19}$|^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$", r"^[0-9]{1,3}[ -]"),
+    "phone": (r"^\+[0-9]{1,3}[ (.-]|^\+[0-9]{10,13}$", r"[ ().-]{4}"),
+    "number": (r"^\(|^[0-9]{3}([ -])[0-9]{2,3}\1[0-9]{4}$", r"^(?:[0-9][ -]?){19}|^(?!0)(?:[0-9]{1,2}[ -]){4}"),
+    "key": (r"^[0-9]*+(?:[A-Za-z]++[0-9]++){3}", r"^[A-Za-z]++[0-9]{1,4}$"),
+}
+#: Words before a value that speak for or against personal data; up to three others may lie between, and the nearest counts.
+CUE_WORDS = r"(?:mail|phone|mobile|account|iban|ssn|address|login|password|passwd|secret|token|(?<!\p{L})(?:contact|tel|call|fax|card|visa|social security|user|api.?key|key))(?!\p{L})"
+COUNTER_WORDS = r"(?<!\p{L})(?:version|isbn|issn|order|invoice|item|page|chapter|ref|build|commit|sha|hash|serial|figure|table)(?!\p{L})"
+BETWEEN = r"(?:[^\p{L}\n!?;]++\p{L}++){0,3}[^\p{L}]*+$"
+CUES = rf"{CUE_WORDS}(?!.*{COUNTER_WORDS}){BETWEEN}"
+COUNTER_CUES = rf"{COUNTER_WORDS}(?!.*{CUE_WORDS}){BETWEEN}"
+REACH = 48
 LABELERS = ["form", "list", "context"]
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """All matches from left to right: start, stop (in characters), value, and the 24 characters before."""
+    """All matches from left to right: start, stop (in characters), value, the text shortly before and the character after."""
 
     def located(found: Column) -> Column:
         def stops(so_far: Column, i: Column) -> Column:
@@ -56,11 +67,13 @@ def matches(text: Column, pattern: str) -> Column:
 
         each = F.sequence(F.lit(0), F.size(found["value"]) - 1)
         ends = F.aggregate(each, F.array(F.lit(0)), stops)
+        end = lambda part, i: F.right(F.get(found[part], i), F.lit(REACH))
+        before = lambda i: F.lower(F.right(F.concat_ws("", end("gap", i - 1), end("value", i - 1), end("gap", i)), F.lit(REACH)))
         span = lambda e: F.transform(each, lambda i: F.struct(
-            (e[i] + F.char_length(found["gap"][i])).alias("start"), e[i + 1].alias("stop"), found["value"][i].alias("value"), F.lower(F.right(found["gap"][i], F.lit(24))).alias("before")))
+            (e[i] + F.char_length(found["gap"][i])).alias("start"), e[i + 1].alias("stop"), found["value"][i].alias("value"), before(i).alias("before"), F.left(found["gap"][i + 1], F.lit(1)).alias("after")))
         return let(ends, span)
 
-    none = F.array().cast("array<struct<start:int,stop:int,value:string,before:string>>")
+    none = F.array().cast("array<struct<start:int,stop:int,value:string,before:string,after:string>>")
     both = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("gap"))
     return F.when(text.rlike(pattern), let(both, located)).otherwise(none)
 
@@ -85,25 +98,33 @@ def candidates(text: Column) -> Column:
     def is_card(x: Column) -> Column:
         return let(digits(x["value"]), lambda d: F.when(F.char_length(d).between(16, 19), passes_luhn(d)).otherwise(False))
 
-    def voted(spans: Column, kind: str, form: int) -> Column:
-        good, bad = KNOWN[kind]
+    def voted(spans: Column, kind: str) -> Column:
         vote = lambda v, yes, no: F.when(v.rlike(no), -1).when(v.rlike(yes), 1).otherwise(0)
         return F.transform(spans, lambda x: F.struct(
-            F.lit(kind).alias("kind"), x["start"].alias("start"), x["stop"].alias("stop"), F.lit(form).alias("form"),
-            vote(x["value"], good, bad).alias("list"), vote(x["before"], CUES, COUNTER_CUES).alias("context"),
+            F.lit(kind).alias("kind"), x["start"].alias("start"), x["stop"].alias("stop"), vote(x["value"], *FORMS[kind]).alias("form"),
+            vote(x["value"], *KNOWN[kind]).alias("list"), vote(x["before"], CUES, COUNTER_CUES).alias("context"),
             F.least(F.floor((x["stop"] - x["start"]) / 8).cast("int"), F.lit(5)).alias("shape")))
 
+    def with_area_code(x: Column) -> Column:
+        """Begin a number at the area code in parentheses before it, if there is one."""
+        code = F.regexp_extract(x["before"], r"\([0-9]{2,5}\)[\x20-]?$", 0)
+        size = F.char_length(code)
+        before = F.left(x["before"], F.char_length(x["before"]) - size)
+        return F.struct((x["start"] - size).alias("start"), x["stop"].alias("stop"), F.concat(code, x["value"]).alias("value"), before.alias("before"), x["after"].alias("after"))
+
     def with_numbers(numbers: Column) -> Column:
         cards = F.filter(numbers, is_card)
         strict = F.concat(
-            voted(matches(text, EMAIL), "email", 1),
-            voted(F.filter(matches(text, IP), lambda x: x["value"].rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")), "ip", 1),
-            voted(cards, "card", 1),
-            voted(F.filter(matches(text, PHONE), lambda x: F.char_length(digits(x["value"])).between(8, 15)), "phone", 1),
+            voted(matches(text, EMAIL), "email"),
+            voted(F.filter(matches(text, IP), lambda x: x["value"].rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")), "ip"),
+            voted(cards, "card"),
+            voted(F.filter(matches(text, PHONE), lambda x: F.char_length(digits(x["value"])).between(8, 15)), "phone"),
         )
-        others = F.filter(numbers, lambda x: F.char_length(digits(x["value"])) >= 7)
+        others = F.filter(F.transform(numbers, with_area_code), lambda x: F.char_length(digits(x["value"])) >= 7)
         keys = F.filter(matches(text, KEY), lambda x: x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]"))
-        further = F.concat(voted(others, "number", -1), voted(keys, "key", 0))
+        in_word = lambda x: x["before"].rlike(r"[\p{L}_]$") | x["after"].rlike(r"[\p{L}_]")
+        apart = lambda k: F.filter(others, lambda x: ~(F.exists(k, lambda b: (b["start"] < x["stop"]) & (x["start"] < b["stop"])) & in_word(x)))  # digits in a key are part of it
+        further = let(keys, lambda k: F.concat(voted(apart(k), "number"), voted(k, "key")))
         free = lambda s: F.filter(further, lambda x: ~F.exists(s, lambda b: (b["start"] < x["stop"]) & (x["start"] < b["stop"])))
         return let(strict, lambda s: F.concat(s, free(s)))
 
@@ -114,42 +135,37 @@ def fit_span_classifier(spans: DataFrame) -> dict[tuple[str, object], float]:
     """Weights of the span classifier by feature, from rows of kind, votes and shape.
 
     The labelers' reliabilities and the verdicts on each pattern of votes come from
-    expectation-maximisation; logistic regression then learns the verdicts from kind, votes
-    and shape. Without any candidate there are no weights.
+    expectation-maximisation; logistic regression then learns the verdicts on the further
+    candidates from kind, votes and shape. Without such candidates there are no weights.
+
+    Votes cannot tell how many of the values without any vote are personal data. So the share
+    of each kind is given: strict matches mostly are, further candidates mostly are not. A
+    labeler is right in 75 to 95 of 100 votes, so that one vote in favour decides where none
+    is against, and where votes differ the more reliable labelers win.
     """
-    patterns = [(r["kind"], {v: r[v] for v in LABELERS}, r["shape"], r["count"]) for r in spans.groupBy("kind", *LABELERS, "shape").count().orderBy("kind", *LABELERS, "shape").collect()]
-    prior: dict[str, float] = defaultdict(lambda: 0.5)
-    right = {v: {1: 0.8, 0: 0.2} for v in LABELERS}  # chance of a yes when the span is personal data, and when not
-    verdicts: list[float] = []
+    patterns = spans.groupBy("kind", *LABELERS, "shape").count().orderBy("kind", *LABELERS, "shape").collect()
+    further = np.array([r["kind"] in FURTHER for r in patterns], bool)
+    if not further.any():
+        return {}
+    votes = np.array([[r[v] for v in LABELERS] for r in patterns], float)
+    count = np.array([r["count"] for r in patterns], float)
+    prior = np.where(further, np.log(0.3 / 0.7), np.log(0.95 / 0.05))
+    right = np.full(len(LABELERS), 0.8)
     for _ in range(100):
-        verdicts = []
-        for kind, votes, _, _ in patterns:
-            yes, no = prior[kind], 1 - prior[kind]
-            for v, vote in votes.items():
-                if vote:
-                    yes *= right[v][1] if vote > 0 else 1 - right[v][1]
-                    no *= right[v][0] if vote > 0 else 1 - right[v][0]
-            verdicts.append(yes / (yes + no))
-        for kind in {p[0] for p in patterns}:
-            own = [(q, p[3]) for q, p in zip(verdicts, patterns) if p[0] == kind]
-            prior[kind] = (1 + sum(q * n for q, n in own)) / (2 + sum(n for _, n in own))
-        for v in LABELERS:
-            for truth in (1, 0):
-                cast = [((q if truth else 1 - q) * n, votes[v]) for q, (_, votes, _, n) in zip(verdicts, patterns) if votes[v]]
-                share = (8 * (0.8 if truth else 0.2) + sum(n for n, vote in cast if vote > 0)) / (8 + sum(n for n, _ in cast))
-                right[v][truth] = max(share, 0.5) if truth else min(share, 0.5)  # a labeler is no worse than chance
-    weights: dict[tuple[str, object], float] = defaultdict(float)
-    total = sum(p[3] for p in patterns)
-    for _ in range(500):
-        slopes: dict[tuple[str, object], float] = defaultdict(float)
-        for (kind, votes, shape, n), wanted in zip(patterns, verdicts):
-            features = [("kind", kind), ("shape", shape), *votes.items()]
-            score = sum(weights[f] for f in features)
-            for f in features:
-                slopes[f] += n / total * (wanted - 1 / (1 + math.exp(-score)))
-        for f, slope in slopes.items():
-            weights[f] += 2.0 * (slope - 1e-4 * weights[f])
-    return dict(weights)
+        verdicts = 1 / (1 + np.exp(-prior - votes @ np.log(right / (1 - right))))
+        agreed = np.where(votes > 0, verdicts[:, None], 1 - verdicts[:, None]) * (votes != 0)
+        right = np.clip((8 * 0.8 + count @ agreed) / (8 + count @ (votes != 0)), 0.75, 0.95)
+
+    rows = [[("kind", r["kind"]), ("shape", r["shape"]), *((v, r[v]) for v in LABELERS)] for r in patterns if r["kind"] in FURTHER]
+    names = sorted({f for row in rows for f in row}, key=repr)
+    x = np.array([[float(f in row) for f in names] for row in rows])
+    # Each pattern counts by the logarithm of its number, so that a frequent one does not drown the others.
+    size, wanted, weights = 1 + np.log(count[further]), verdicts[further], np.zeros(len(names))
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-x @ weights))
+        slope = x.T @ (size * (wanted - chance)) - 1e-4 * weights
+        weights += np.linalg.solve((x.T * (size * np.maximum(chance * (1 - chance), 0.02))) @ x + 1e-4 * np.eye(len(names)), slope)
+    return {f: float(w) for f, w in zip(names, weights)}
 
 
 def accepted(found: Column, weights: dict[tuple[str, object], float]) -> Column:

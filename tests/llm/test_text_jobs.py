@@ -126,6 +126,18 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[0].text is None and clean[2].text == "é mail [EMAIL][EMAIL] now" and clean[5].text == "[PHONE]" and clean[2].key == "x"
 
 
+def test_cued_numbers_are_personal_data_and_plain_ones_are_not(spark):
+    # Made-up numbers.
+    cued = ["account number 12345678", "My phone is 555 123 4567.", "order by phone (030) 1234567", "ssn: 078-05-1120", "call us at 555-0134-22"]
+    plain = ["about 12345678 people", "phone order 12345678", "a hotel with 7654321 beds", "on 2024-01-15 it rained", "1 2 3 4 5 6 7 8 9"]
+    secret = 'token = "9c8b45435718f595f646cf9b8bcc04db2abc3ff2"'
+    for copies in (1, 400):  # many strict matches and plain numbers do not change the verdicts
+        filler = ["write to a.b@mail.example.com", "about 87654321 people"] * copies
+        clean = [r.text for r in personal_data.redact_documents(texts(spark, cued + plain + [secret] + filler), "text").orderBy("id").limit(11).collect()]
+        assert clean[:5] == ["account number [NUMBER]", "My phone is [NUMBER].", "order by phone [NUMBER]", "ssn: [NUMBER]", "call us at [NUMBER]"]
+        assert clean[5:] == plain + ['token = "[KEY]"']
+
+
 def test_archives_round_trip_and_whole_file_gzip(spark, tmp_path):
     html = [None, "", "<p>é</p>", "<p>é</p>", "x\r\n\r\ny" * 1000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://a/{i}", h) for i, h in enumerate(html)], "id long, url string, html string")

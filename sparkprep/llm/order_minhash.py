@@ -18,6 +18,8 @@ from sparkprep.session import read_table
 #: A k-mer's place takes the low bits of a long, the hash the others.
 PLACE_BITS = 24
 PLACE = (1 << PLACE_BITS) - 1
+#: A word of up to 8 characters, or 8 characters from any place in a longer run; the end of a run is skipped at once.
+PIECE = r"(?=(\S{8}|(?<!\S)\S{1,7}(?!\S)))\S(?:\S{0,7}+(?!\S))?"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -52,7 +54,8 @@ def numbered(kmers: Column) -> Column:
 def order_minhash(text: Column, k: int = 2, selected: int = 48, together: int = 2) -> Column:
     """Fingerprint of a text: an ascending array of distinct tuple hashes; empty without any word.
 
-    Words longer than 8 characters count as several, so that scripts without spaces work.
+    A longer run than 8 characters counts as all of its overlapping pieces of 8, so that an
+    edit changes only the pieces around it, in scripts without spaces too.
     A text with fewer than ``k`` words is one k-mer, one with fewer than ``together`` k-mers
     one tuple. Equal texts have equal fingerprints.
     """
@@ -68,7 +71,7 @@ def order_minhash(text: Column, k: int = 2, selected: int = 48, together: int =
     def in_text_order(least: Column) -> Column:
         return F.sort_array(F.transform(least, lambda x: F.shiftleft(x.bitwiseAND(F.lit(PLACE)), 64 - PLACE_BITS).bitwiseOR(hash_part(x))))
 
-    words = F.regexp_extract_all(text, F.lit(r"\S{1,8}"), F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(PIECE), F.lit(1))
     least = F.slice(F.sort_array(let(let(words, kmers), numbered)), 1, selected)
     return F.when(text.rlike(r"\S"), F.array_sort(F.array_distinct(let(in_text_order(least), tuples)))).otherwise(F.array().cast("array<bigint>"))
 

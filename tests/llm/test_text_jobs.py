@@ -107,6 +107,15 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert near[0] == 1 and near[1] > 0.4 and near[2] < 0.05 and near[3] < 0.05 and near[4] == 1 and near[5] == 0 and near[6] < 1
 
 
+def test_fingerprints_of_texts_without_spaces_follow_edits(spark):
+    r = random.Random(3)
+    for letters in ("".join(map(chr, range(0x4E00, 0x5200))), "abcdefgh"):
+        a, b = ("".join(r.choice(letters) for _ in range(500)) for _ in range(2))
+        rows = spark.createDataFrame([(a, a[:3] + letters[0] + a[3:]), (a, b)], "a string, b string")
+        near = [r[0] for r in rows.select(order_minhash.likeness(order_minhash.order_minhash(F.col("a")), order_minhash.order_minhash(F.col("b")))).collect()]
+        assert near[0] > 0.6 and near[1] < 0.05
+
+
 def test_next_row_in_order_of_keys(spark):
     keys = [5, 1, 900, 7, 7, -3, 10**12]
     rows = spark.createDataFrame([(k, f"t{i}") for i, k in enumerate(keys)], "id long, text string").repartition(3)

@@ -8,13 +8,18 @@ count a reading once drop copies by ``reading_id`` (a map-side-combined aggregat
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import is_missing
+from ..functions.ordered import group_quantiles
 from ..operators import clean, impute, numeric, profile, sampling
 from ..operators.join import label_intervals
 from ..operators.stages import MinMaxScale, NumericFill, fit_apply
 from ..session import work_path
+from ..streaming.hourly import feed_hours, hourly_figures
 from .common import table
 
 TABLE = "compressor_readings"
@@ -361,3 +366,54 @@ COMPRESSOR_STREAM_PREPARE_SQL = (
     + " FROM v) SELECT reading_id, unit_id, ts, " + ", ".join(
         f"CASE WHEN hi_{c} = lo_{c} THEN CASE WHEN COALESCE({c}, m_{c}) IS NOT NULL THEN 0.0 END "
         f"ELSE (COALESCE({c}, m_{c}) - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}" for c in STREAM_COLS) + " FROM v, s")
+
+
+def compressor_hourly_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Hourly figures of every unit and analog sensor from the stream of readings.
+
+    With a lasting ``root``, each call reads only what is new and corrects the hours it concerns.
+    """
+    root = root or work_path(spark, "hourly_feed")
+    feed_hours(spark, os.path.join(data_dir, f"{TABLE}.parquet"), root, KEY, "unit_id", "ts", ANALOG)
+    return hourly_figures(spark, root, "unit_id")
+
+
+COMPRESSOR_HOURLY_FEED_SQL = (
+    "WITH r AS (SELECT DISTINCT ON (reading_id) * FROM compressor_readings) " + "\nUNION ALL\n".join(
+        f"SELECT unit_id, date_trunc('hour', ts) AS hour, '{c}' AS \"column\", COUNT({_v(c)}) AS n, "
+        f"CAST(SUM(CAST({_v(c)} AS DECIMAL(38, 12))) AS DOUBLE) / NULLIF(COUNT({_v(c)}), 0) AS hour_mean, MAX({_v(c)}) AS hour_max, MIN({_v(c)}) AS hour_min, "
+        f"CAST(SUM(CAST({_v(c)} AS DECIMAL(38, 12))) AS DOUBLE) AS hour_total FROM r GROUP BY ALL" for c in ANALOG))
+
+
+def compressor_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values and quartiles of every sensor by unit and week, each reading once."""
+    monday = F.date_sub(F.to_date("ts"), F.weekday("ts"))
+    df = distinct_readings(readings(spark, data_dir).select(KEY, "unit_id", monday.alias("week_start"), *SENSORS)).checkpoint()
+    keys = ["unit_id", "week_start"]
+    missing = [F.struct(F.lit(c).alias("column"), F.avg(is_missing(df, c).cast("int")).alias("null_ratio")) for c in SENSORS]
+    weeks = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_readings"), F.array(*missing).alias("sensors"))
+    quartiles = group_quantiles(df, SENSORS, keys, [0.25, 0.5, 0.75])
+    found = weeks.select(*keys, "n_readings", F.inline("sensors")).join(quartiles, [*keys, "column"], "left")
+    q = F.col("quantiles")
+    return found.select(*keys, "column", "n_readings", "null_ratio", q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"))
+
+
+COMPRESSOR_DRIFT_PROFILE_SQL = (
+    "WITH r AS (SELECT DISTINCT ON (reading_id) *, CAST(date_trunc('week', ts) AS DATE) AS week_start FROM compressor_readings) " + "\nUNION ALL\n".join(
+        f"SELECT unit_id, week_start, '{c}' AS \"column\", COUNT(*) AS n_readings, 1 - COUNT({_v(c)}) / COUNT(*) AS null_ratio, "
+        f"quantile_cont({_v(c)}, 0.25) AS q1, quantile_cont({_v(c)}, 0.5) AS median, quantile_cont({_v(c)}, 0.75) AS q3 FROM r GROUP BY ALL" for c in SENSORS))
+
+
+def compressor_degrade_faults(spark: SparkSession, data_dir: str, out_path: str | None = None, seed: int = 0) -> DataFrame:
+    """The labelled readings made hard to learn from, to test preparation on: written as a table.
+
+    Most sensors lose 60% or 65% of their rows' values, and 10% of fault labels and 25% of the
+    others are turned over; ``y_true`` keeps the labels as they were.
+    """
+    lost = {c: 0.6 for c in ANALOG[3:] + SWITCHES[:2]} | {c: 0.65 for c in SWITCHES[2:]}
+    df = clean.nan_to_null(distinct_readings(labelled_readings(spark, data_dir)).select(KEY, "unit_id", "ts", *SENSORS, "y"), SENSORS)
+    blank = sampling.inject_nulls(df.checkpoint(), KEY, lost, seed)
+    turned = sampling.flip_labels(blank, "y", KEY, {1: 0.1, 0: 0.25}, seed, orig="y_true")
+    dest = out_path or work_path(spark, "compressor_degraded")
+    turned.select(KEY, "unit_id", "ts", *SENSORS, "y_true", "y").write.parquet(dest)
+    return spark.read.parquet(dest)

@@ -4,12 +4,15 @@ media file catalogue and image metadata."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profile
 from ..session import work_path
 from ..sources import delimited, files, sinks
+from ..streaming.history import follow_heat_files, heat_history
 from .common import table
 
 
@@ -72,3 +75,24 @@ def media_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Width, height, format and colour mode of every PNG image of the drop."""
     return files.image_metadata(media(spark, data_dir))
+
+
+def heat_demand_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The hourly history of every site, merged from all heat-demand files.
+
+    With a lasting ``root``, each call merges only the files that are new.
+    """
+    root = root or work_path(spark, "heat_history")
+    follow_heat_files(spark, os.path.join(data_dir, "heat_feed_files.parquet"), root)
+    return heat_history(spark, root)
+
+
+_HEAT_FIGURE = "CASE WHEN lower(trim(f[{}])) <> 'nan' THEN TRY_CAST(f[{}] AS DOUBLE) END"
+_HEAT_TIME = "try_strptime(CASE WHEN regexp_full_match(trim(f[{}]), '[0-9]{{4}}(-[0-9]{{2}}){{2}} [0-9]{{2}}(:[0-9]{{2}}){{2}}') THEN trim(f[{}]) END, '%Y-%m-%d %H:%M:%S')"
+HEAT_DEMAND_HISTORY_SQL = (
+    "WITH b AS (SELECT site_id, file_name, string_split(replace(ltrim(body, chr(65279)), chr(13), ''), chr(10)) AS l FROM heat_feed_files), "
+    "n AS (SELECT site_id, file_name, unnest(l) AS line, generate_subscripts(l, 1) AS i FROM b), "
+    "f AS (SELECT site_id, file_name, i, string_split(line, ',') AS f FROM n WHERE i > 1), "
+    f"t AS (SELECT *, {_HEAT_TIME.format(1, 1)} AS date, {_HEAT_TIME.format(6, 6)} AS reg_dt FROM f WHERE len(f) = 7) "
+    f"SELECT site_id, date, {', '.join(_HEAT_FIGURE.format(i, i) for i in range(2, 6))}, reg_dt, NULLIF(f[7], '') AS quality, file_name FROM t "
+    "WHERE date IS NOT NULL AND reg_dt IS NOT NULL QUALIFY ROW_NUMBER() OVER (PARTITION BY site_id, date ORDER BY reg_dt DESC, file_name DESC, i DESC) = 1")

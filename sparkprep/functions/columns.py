@@ -119,6 +119,15 @@ def time_seconds(c: Column, short: bool = False) -> Column:
     )
 
 
+def time_of_day(c: Column) -> Column:
+    """``H:mm`` or ``H:mm:ss`` text, 24-hour or with AM or PM, to seconds since midnight; null if impossible."""
+    t, pattern = strip(c), r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))? ?([AaPp][Mm])?$"
+    hour, minute, second = (F.coalesce(F.regexp_extract(t, pattern, i).try_cast("int"), F.lit(0)) for i in (1, 2, 3))
+    half = F.lower(F.regexp_extract(t, pattern, 4))
+    clock = F.when(half == "", F.when(hour < 24, hour)).when((hour >= 1) & (hour <= 12), hour % 12 + F.when(half == "pm", 12).otherwise(0))
+    return F.when(t.rlike(pattern) & (minute < 60) & (second < 60), clock * 3600 + minute * 60 + second).cast("double")
+
+
 def seconds_of_day(ts: Column) -> Column:
     """Seconds since midnight of a timestamp, with its fraction, as a double."""
     return (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("double") + F.date_part(F.lit("SECOND"), ts).cast("double")

@@ -31,10 +31,10 @@ def lookup(values: dict, c: Column, dtype: str = "int") -> Column:
     return F.when(c.isNotNull(), mp[c]).cast(dtype)
 
 
-def encode_label(df: DataFrame, col: str, out: str = "y") -> tuple[DataFrame, list]:
-    """Code sorted distinct values 0..k-1; null stays null."""
-    values = df.select(F.col(col).alias("_value")).filter("_value is not null").distinct()
-    return coded(df, col, _numbered(values, "_value"), out), fit_label_codes(df, col)
+def encode_label(df: DataFrame, col: str, out: str = "y") -> tuple[DataFrame, DataFrame]:
+    """Code sorted distinct values 0..k-1; null stays null. The codes are returned as a table (``_value``, ``_code``)."""
+    codes = _numbered(df.select(F.col(col).alias("_value")).filter("_value is not null").distinct(), "_value")
+    return coded(df, col, codes, out), codes
 
 
 def fit_onehot(df: DataFrame, col: str) -> list:

@@ -3,8 +3,11 @@ neighbours, confusion counts and classification metrics, importances."""
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, OneVsRest
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, OneVsRest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -74,19 +77,59 @@ def assemble(features: list[str], out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="keep")
 
 
+PRESETS = {
+    "default": dict(maxIter=40, maxDepth=5, stepSize=0.1),
+    "fast": dict(maxIter=15, maxDepth=4, stepSize=0.2),
+    "deep": dict(maxIter=60, maxDepth=6, stepSize=0.05),
+}
+
+
 def train_boosted(df: DataFrame, features: list[str], label: str = "label", preset: str = "default",
                   seed: int = 0, classes: int = 2) -> PipelineModel:
     """Gradient-boosted trees for labels 0 to ``classes - 1``; above two classes, one model each against the rest."""
-    presets = {
-        "default": dict(maxIter=40, maxDepth=5, stepSize=0.1),
-        "fast": dict(maxIter=15, maxDepth=4, stepSize=0.2),
-        "deep": dict(maxIter=60, maxDepth=6, stepSize=0.05),
-    }
-    gbt = GBTClassifier(featuresCol="features", labelCol=label, seed=seed, maxBins=64, **presets[preset])
+    gbt = GBTClassifier(featuresCol="features", labelCol=label, seed=seed, maxBins=64, **PRESETS[preset])
     learner = gbt if classes <= 2 else OneVsRest(classifier=gbt, featuresCol="features", labelCol=label)
     return Pipeline(stages=[assemble(features), learner]).fit(df)
 
 
+@dataclass
+class ClassModel:
+    """Boosted trees for each class against all others; the most probable class wins."""
+
+    features: list[str]
+    trees: dict[str, GBTClassificationModel]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction``, a class by name, and its ``probability`` among all classes."""
+        out, chances = assemble(self.features).transform(df), []
+        for i, (name, trees) in enumerate(self.trees.items()):
+            named = trees.copy({trees.predictionCol: f"_class_{i}", trees.rawPredictionCol: f"_raw_{i}", trees.probabilityCol: f"_chance_{i}"})
+            out = named.transform(out)
+            chances.append(F.struct(vector_to_array(F.col(f"_chance_{i}"))[1].alias("chance"), F.lit(-i), F.lit(name).alias("name")))
+        best = F.array_max(F.array(*chances))
+        scored = out.withColumns({"prediction": best["name"], "probability": best["chance"] / sum(c["chance"] for c in chances)})
+        return scored.select(*df.columns, "prediction", "probability")
+
+
+def train_classes(df: DataFrame, features: list[str], label: str, preset: str = "fast", seed: int = 0) -> ClassModel:
+    """Boosted trees for a label of several classes by name, some of them very rare.
+
+    Each class has a model of its own against the rest. Its rows weigh more the rarer they are,
+    by the square root of the odds against it, so that a rare class is found without being
+    seen everywhere. Rows without a label take no part.
+    """
+    rows = assemble(features).transform(df.where(F.col(label).isNotNull())).select(label, "features").persist()
+    sizes = {r[0]: r[1] for r in rows.groupBy(label).count().orderBy(F.desc("count"), label).collect()}
+    total, trees = sum(sizes.values()), {}
+    for name, size in sizes.items():
+        own = F.col(label) == name
+        weighed = rows.withColumns({"_own": own.cast("double"), "_weight": F.when(own, math.sqrt(max(total - size, 1) / size)).otherwise(1.0)})
+        learner = GBTClassifier(featuresCol="features", labelCol="_own", weightCol="_weight", seed=seed, maxBins=64, **PRESETS[preset])
+        trees[name] = learner.fit(weighed)
+    rows.unpersist()
+    return ClassModel(features, trees)
+
+
 def positive_probability(pred: DataFrame, col: str = "probability", index: int = 1):
     return vector_to_array(F.col(col))[index]
 

@@ -20,17 +20,15 @@ def count_below(v: Column, edges: list[float]) -> Column:
     return F.when(v.isNotNull(), sum((v > F.lit(float(e))).cast("int") for e in edges))
 
 
+def width_edges(lo: float | None, hi: float | None, bins: int = 10) -> list[float]:
+    """Inner edges of equally wide bins; none for a constant or empty column."""
+    return [] if lo is None or hi == lo else [lo + j * (hi - lo) / bins for j in range(1, bins)]
+
+
 def fit_equal_width(df: DataFrame, cols: list[str], bins: int = 10) -> dict[str, list[float]]:
     row = df.agg(*[x for i, c in enumerate(cols) for x in
                    (F.min(value(df, c)).alias(f"lo{i}"), F.max(value(df, c)).alias(f"hi{i}"))]).first()
-    edges = {}
-    for i, c in enumerate(cols):
-        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
-        if lo is None or hi == lo:
-            edges[c] = []
-        else:
-            edges[c] = [lo + j * (hi - lo) / bins for j in range(1, bins)]
-    return edges
+    return {c: width_edges(row[f"lo{i}"], row[f"hi{i}"], bins) for i, c in enumerate(cols)}
 
 
 def bin_equal_width(df: DataFrame, cols: list[str], bins: int = 10, suffix: str = "_bin") -> DataFrame:
@@ -39,15 +37,19 @@ def bin_equal_width(df: DataFrame, cols: list[str], bins: int = 10, suffix: str
     return df.withColumns({f"{c}{suffix}": count_below(value(df, c), edges[c]) for c in cols})
 
 
+def inner_edges(edges: list[float | None]) -> list[float]:
+    """Edges in order, repeats merged, without the two outer ones."""
+    uniq = sorted({x for x in edges if x is not None})
+    return uniq[1:-1] if len(uniq) > 2 else []
+
+
 def fit_equal_frequency(df: DataFrame, cols: list[str], q: int = 10, approx: bool = False) -> dict[str, list[float]]:
     """Quantile edges at 0, 1/q, ..., 1 with repeats merged and the two outer edges removed."""
     probs = [j / q for j in range(q + 1)]
     qs = quantiles(df, {c: value(df, c) for c in cols}, probs, approx=approx)
     out = {}
     for c in cols:
-        e = [x for x in qs[c] if x is not None]
-        uniq = sorted(set(e))
-        out[c] = uniq[1:-1] if len(uniq) > 2 else []
+        out[c] = inner_edges(qs[c])
     return out
 
 
@@ -58,19 +60,19 @@ def bin_equal_frequency(df: DataFrame, cols: list[str], q: int = 10, names: dict
     return df.withColumns({names[c]: count_below(value(df, c), edges[c]) for c in cols})
 
 
+def tens(least: float | None) -> int:
+    """How often a positive number must be multiplied by 10 to reach 1."""
+    times = 0
+    while least is not None and least < 1:
+        least *= 10.0
+        times += 1
+    return times
+
+
 def fit_fixed_float(df: DataFrame, cols: list[str]) -> dict[str, int]:
     """Fewest multiplications by 10 bringing the smallest positive value to at least 1."""
     row = df.agg(*[F.min(F.when(value(df, c) > 0, value(df, c))).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    exps = {}
-    for i, c in enumerate(cols):
-        m = row[f"m{i}"]
-        e = 0
-        if m is not None:
-            while m < 1:
-                m *= 10.0
-                e += 1
-        exps[c] = e
-    return exps
+    return {c: tens(row[f"m{i}"]) for i, c in enumerate(cols)}
 
 
 def scale_by_ten(v: Column, times: int) -> Column:

@@ -9,7 +9,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clean, encode, expand, model, numeric, profile
+from ..operators import clean, encode, expand, impute, model, numeric, profile
+from ..session import work_path
 from .cards import metrics_sql
 from .common import table
 
@@ -176,3 +177,25 @@ def machine_train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     prob = vector_to_array(F.col("probability"))
     return scored.select(KEY, names[F.col("prediction")].alias("prediction"),
                          F.element_at(prob, (F.col("prediction") + 1).cast("int")).alias("probability"))
+
+
+def machine_train_boosted(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Boosted trees that predict the failure type; cycles with udi divisible by 5 are test.
+
+    The metrics on labelled test cycles, macro F1 among them, are written as a table.
+    """
+    df = cycles(spark, data_dir)
+    quality = clean.harmonize_values(F.col("Type"), TYPE_SYNONYMS, keep_other=False)
+    df = encode.encode_onehot(df.withColumn("type_h", F.coalesce(quality, F.lit("other"))), "type_h", categories=["L", "M", "H"])
+    feats = LOGISTIC_FEATURES + ["type_h_L", "type_h_M", "type_h_H"]
+    train = df.where((F.col(KEY) % 5 != 0) & F.col(TARGET).isNotNull())
+    fills = impute.fit_numeric_fill(train, LOGISTIC_FEATURES, ["median"])["median"]
+    filled = lambda rows: impute.apply_numeric_fill(rows, fills)
+    fitted = model.train_classes(filled(train), feats, TARGET)
+    scored = fitted.transform(filled(df.where(F.col(KEY) % 5 == 0)))
+    dest = work_path(spark, "machine_boosted")
+    scored.select(KEY, TARGET, "prediction", "probability").write.parquet(dest)
+    scored = spark.read.parquet(dest)
+    metrics = model.classification_metrics(scored.where(F.col(TARGET).isNotNull()), TARGET, "prediction", averages=("micro", "macro", "weighted"))
+    metrics.write.parquet(report_path or work_path(spark, "machine_boosted_metrics"))
+    return scored.select(KEY, "prediction", "probability")

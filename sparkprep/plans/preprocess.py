@@ -3,20 +3,26 @@ imputed, transformed (binned and trimmed) and scaled stages, each written partit
 strategy. In train/test mode every statistic is fitted on train rows and applied to both.
 
 The draft (target coding, expansions of JSON, radix, text, vector, mixed and date columns,
-sparse-column and unlabelled-row removal) is computed once and cached; each strategy then
-costs a handful of aggregates plus one projection per stage, which Catalyst fuses into the
-write.
+sparse-column and unlabelled-row removal) is computed once. All strategies then go through the
+stages together, told apart by a column: each statistic is fitted for all of them in one
+aggregate and each stage is written once, so the number of jobs does not depend on theirs.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+import os
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.columns import date_feature, is_numeric, parse_radix, parse_timestamp, time_seconds, value
-from ..operators import clean, encode, expand, impute, numeric, profile, sampling
+from ..functions.columns import is_numeric, parse_radix, value
+from ..functions.ordered import group_quantiles
+from ..functions.stats import iqr_fences
+from ..operators import clean, encode, expand, impute, infer, numeric, profile, sampling
+from ..session import file_system_of
 from ..sources.sinks import stage_sink
 
 
@@ -41,6 +47,8 @@ class Spec:
     ohe: list[str] = field(default_factory=list)
     discretiser: list[str] = field(default_factory=list)
     discretiser_type: str = "equalfrequency"
+    sentinels: list[float] = field(default_factory=list)        # numbers that stand for a missing value
+    log: list[str] = field(default_factory=list)                # replaced by ln(1 + x)
     outlier: list[str] = field(default_factory=list)
     iqr: float = 1.5
     scale: str = "minmax"
@@ -53,15 +61,31 @@ class Spec:
     def from_dict(cls, d: dict) -> "Spec":
         return cls(**d)
 
+    def save(self, path: str) -> None:
+        """Write the settings as a JSON file."""
+        system, target = file_system_of(path)
+        system.create_dir(os.path.dirname(target), recursive=True)
+        with system.open_output_stream(target) as out:
+            out.write(json.dumps(asdict(self), indent=1).encode())
 
-def draft(df: DataFrame, spec: Spec) -> tuple[DataFrame, list]:
+    @classmethod
+    def load(cls, path: str) -> "Spec":
+        system, target = file_system_of(path)
+        with system.open_input_stream(target) as file:
+            return cls.from_dict(json.loads(file.read()))
+
+
+def draft(df: DataFrame, spec: Spec) -> tuple[DataFrame, DataFrame]:
     """Target coding, split, expansions and column removal shared by every strategy.
 
     The split comes first, so that nothing is learnt from test rows.
     """
     if spec.keep_col:
         df = df.select(*spec.keep_col)
-    df, classes = encode.encode_label(df, spec.y_col, "_y")
+    if spec.sentinels:
+        numbers = [c for c in df.columns if is_numeric(df.schema[c].dataType) and c not in (spec.y_col, *spec.id_cols)]
+        df = df.withColumns({c: F.when(~F.col(c).isin(spec.sentinels), F.col(c)) for c in numbers})
+    df, codes = encode.encode_label(df, spec.y_col, "_y")
     df = clean.drop_null_target(df.drop(spec.y_col).withColumnRenamed("_y", spec.y_col), spec.y_col)
     if spec.test_size is not None:
         df = sampling.split_stratified(df, spec.y_col, spec.id_cols[0], spec.test_size, spec.seed)
@@ -77,16 +101,10 @@ def draft(df: DataFrame, spec: Spec) -> tuple[DataFrame, list]:
         df = expand.vector_pca(df, c, dim, spec.pca_components, fit_on=_fit_on(df, spec))
     for c, (a, b) in spec.mixed.items():
         df = expand.split_mixed(df, c, a, b)
-    for c in spec.date_col:
-        kind = df.schema[c].dataType.typeName()
-        ts = parse_timestamp(F.col(c), spec.date_formats) if kind == "string" else F.col(c)
-        # a column of dates alone has no time of day
-        timed = any("H" in f or "h" in f for f in spec.date_formats) if kind == "string" else kind != "date"
-        df = df.withColumns({f"{c}_{f}": date_feature(ts, f) for f in ("year", "month", "day", *["time_seconds"] * timed)}).drop(c)
-    for c in spec.time_col:
-        df = df.withColumn(f"{c}_time_seconds", time_seconds(F.col(c), short=True)).drop(c)
+    moments = infer.fit_moments(_fit_on(df, spec), [*spec.date_col, *spec.time_col], spec.date_formats)
+    df = infer.moment_features(df, moments, spec.date_formats)
     _kept, report = clean.drop_sparse_columns(_fit_on(df, spec), spec.null_threshold, keep=[spec.y_col, "split", *spec.id_cols])
-    return df.drop(*(r["column"] for r in report.filter("not kept").collect())), classes
+    return df.drop(*(r["column"] for r in report.filter("not kept").collect())), codes
 
 
 def roles(df: DataFrame, spec: Spec) -> dict[str, list[str]]:
@@ -105,7 +123,7 @@ def _fit_on(df: DataFrame, spec: Spec) -> DataFrame:
 def prepare(df: DataFrame, spec: Spec, root: str) -> DataFrame:
     """Run the whole preparation; returns the scaled rows of every strategy."""
     spark: SparkSession = df.sparkSession
-    base, _classes = draft(df, spec)
+    base, _ = draft(df, spec)
     base = base.checkpoint(eager=True)
     stage_sink(base, root, "draft")
     r = roles(_fit_on(base, spec), spec)
@@ -123,44 +141,81 @@ def prepare(df: DataFrame, spec: Spec, root: str) -> DataFrame:
         codes = encode.fit_ordered(fit_cat, c, spec.y_col)
         cat, fit_cat = encode.coded(cat, c, codes, c), encode.coded(fit_cat, c, codes, c)
     fills = impute.fit_numeric_fill(fit, numeric_cols, spec.null_imp)
-    outs = []
-    for strategy in spec.null_imp:
-        imputed = impute.apply_numeric_fill(cat, fills[strategy])
-        stage_sink(imputed, root, "imputed", strategy)
-        trans = imputed
-        fit_t = _fit_on(trans, spec)
-        if spec.discretiser:
-            if spec.discretiser_type == "equalfrequency":
-                edges = numeric.fit_equal_frequency(fit_t, spec.discretiser)
-            elif spec.discretiser_type == "equalwidth":
-                edges = numeric.fit_equal_width(fit_t, spec.discretiser)
-            elif spec.discretiser_type == "equalfixed":
-                edges = None
-            else:
-                raise ValueError(f"unknown discretiser: {spec.discretiser_type}")
-            if edges is None:
-                exps = numeric.fit_fixed_float(fit_t, spec.discretiser)
-                trans = trans.withColumns({c: numeric.scale_by_ten(value(trans, c), exps[c]).cast("bigint").cast("double")
-                                           for c in spec.discretiser})
-            else:
-                trans = trans.withColumns({c: numeric.count_below(value(trans, c), edges[c]).cast("double")
-                                           for c in spec.discretiser})
-        if spec.outlier:
-            fences, apply = clean.trim_outliers_fitted(_fit_on(trans, spec), spec.outlier, spec.iqr)
-            trans = apply(trans)
-        stage_sink(trans, root, "trans", strategy)
-        feats = [c for c in trans.columns if c not in (spec.y_col, "split", *spec.id_cols)
-                 and is_numeric(trans.schema[c].dataType)]
-        fit_s = _fit_on(trans, spec)
-        if spec.scale == "minmax":
-            scaled = numeric.scale_minmax(trans, feats, numeric.fit_minmax(fit_s, feats))
-        elif spec.scale == "standard":
-            scaled = numeric.scale_standard(trans, feats, numeric.fit_standard(fit_s, feats))
-        else:
-            raise ValueError(f"unknown scaler: {spec.scale}")
-        stage_sink(scaled, root, "scaled", strategy)
-        outs.append(strategy)
-    return spark.read.parquet(f"{root}/scaled")
+    variants = F.array(*[F.struct(F.lit(s).alias("strategy"), *[F.lit(fills[s][c]).cast("double").alias(f"_fill_{i}") for i, c in enumerate(numeric_cols)]) for s in spec.null_imp])
+    filled = {c: F.coalesce(value(cat, c), F.col(f"_fill_{i}")).alias(c) for i, c in enumerate(numeric_cols)}
+    imputed = cat.select("*", F.inline(variants)).select(*[filled.get(c, F.col(c)) for c in cat.columns], "strategy")
+    imputed = _staged(imputed, spec, root, "imputed")
+    whole = {c for c in numeric_cols if isinstance(base.schema[c].dataType, T.IntegralType)}
+    trans = _staged(_trimmed(_logged(_binned(imputed, spec, whole), spec), spec), spec, root, "trans")
+    feats = [c for c in trans.columns if c not in (spec.y_col, "split", "strategy", *spec.id_cols) and is_numeric(trans.schema[c].dataType)]
+    return _staged(_scaled(trans, spec, feats), spec, root, "scaled")
+
+
+def _staged(df: DataFrame, spec: Spec, root: str, stage: str) -> DataFrame:
+    """Write one stage of all strategies and go on from what was written."""
+    written = df.sparkSession.read.parquet(stage_sink(df, root, stage))
+    return written.where(F.col("strategy").isin(spec.null_imp))
+
+
+def _own(fitted: dict[str, Column]) -> Column:
+    """The expression of each row's own strategy."""
+    return F.coalesce(*[F.when(F.col("strategy") == s, e) for s, e in fitted.items()])
+
+
+def _quantiles(df: DataFrame, spec: Spec, cols: list[str], probs: list[float]) -> dict[str, dict[str, list[float]]]:
+    """Quantiles of each column by strategy, fitted together; a column without values has none."""
+    found: dict[str, dict[str, list[float]]] = {c: {s: [None] * len(probs) for s in spec.null_imp} for c in cols}
+    for r in group_quantiles(_fit_on(df, spec), cols, ["strategy"], probs).collect():  # one row a strategy and column
+        found[r["column"]][r["strategy"]] = r["quantiles"]
+    return found
+
+
+def _binned(df: DataFrame, spec: Spec, whole: set[str]) -> DataFrame:
+    """Replace columns by bin codes; ``equalfixed`` drops the ones digit of whole-number columns and makes fractions whole."""
+    cols, kind = spec.discretiser, spec.discretiser_type
+    if not cols:
+        return df
+    if kind in ("equalfrequency", "equalwidth"):
+        found = _quantiles(df, spec, cols, [j / 10 for j in range(11)] if kind == "equalfrequency" else [0.0, 1.0])
+        edges = numeric.inner_edges if kind == "equalfrequency" else lambda ends: numeric.width_edges(*ends)
+        return df.withColumns({c: _own({s: numeric.count_below(value(df, c), edges(q)).cast("double") for s, q in found[c].items()}) for c in cols})
+    if kind != "equalfixed":
+        raise ValueError(f"unknown discretiser: {kind}")
+    parts = [c for c in cols if c not in whole]
+    least = [F.min(F.when(value(df, c) > 0, value(df, c))).alias(c) for c in parts]
+    rows = _fit_on(df, spec).groupBy("strategy").agg(*least).collect() if parts else []
+    codes = {c: numeric.bin_fixed_int(F.floor(F.abs(value(df, c)))).cast("double") * F.signum(value(df, c)) for c in cols if c in whole}
+    codes |= {c: _own({r["strategy"]: numeric.scale_by_ten(value(df, c), numeric.tens(r[c])).cast("bigint").cast("double") for r in rows}) for c in parts}
+    return df.withColumns(codes)
+
+
+def _logged(df: DataFrame, spec: Spec) -> DataFrame:
+    return df.withColumns({c: F.log1p(value(df, c)) for c in spec.log}) if spec.log else df
+
+
+def _trimmed(df: DataFrame, spec: Spec) -> DataFrame:
+    """Drop the rows of each strategy that lie outside its own fences."""
+    inside = F.lit(True)
+    for c, found in (_quantiles(df, spec, spec.outlier, [0.25, 0.75]) if spec.outlier else {}).items():
+        fences = {s: iqr_fences(*q, spec.iqr) for s, q in found.items()}
+        low, high = (_own({s: F.lit(f[i]) for s, f in fences.items()}).cast("double") for i in (0, 1))
+        inside &= F.coalesce((value(df, c) >= low) & (value(df, c) <= high), F.lit(True))
+    return df.where(inside)
+
+
+def _scaled(df: DataFrame, spec: Spec, feats: list[str]) -> DataFrame:
+    """Scale by each strategy's own statistics, a table of one row a strategy; a constant column gives 0."""
+    if spec.scale not in ("minmax", "standard"):
+        raise ValueError(f"unknown scaler: {spec.scale}")
+    first, second = (F.min, F.max) if spec.scale == "minmax" else (F.avg, F.stddev_pop)
+    stats = [f(value(df, c)).alias(f"_{name}{i}") for i, c in enumerate(feats) for name, f in (("a", first), ("b", second))]
+    joined = df.join(F.broadcast(_fit_on(df, spec).groupBy("strategy").agg(*stats)), "strategy")
+    out = {}
+    for i, c in enumerate(feats):
+        a, b = F.col(f"_a{i}"), F.col(f"_b{i}")
+        width = b - a if spec.scale == "minmax" else b
+        out[c] = F.when(width == 0, F.when(value(df, c).isNotNull(), F.lit(0.0))).otherwise((value(df, c) - a) / width).alias(c)
+    return joined.select(*[out.get(c, F.col(c)) for c in df.columns])
 
 
 LOAN_SPEC = dict(

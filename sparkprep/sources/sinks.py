@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 def stage_sink(df: DataFrame, root: str, stage: str, strategy: str | None = None, fmt: str = "parquet") -> str:
     """Write one preparation stage (``draft``, ``imputed``, ``trans``, ``scaled``...).
 
-    Variants go below ``{root}/{stage}/strategy=...`` so a reader prunes partitions by strategy.
+    Variants, told apart by ``strategy`` or by a column of that name, go below
+    ``{root}/{stage}/strategy=...``, so a reader prunes partitions by strategy.
     Writing a variant again replaces it and leaves the others.
     """
     path = f"{root}/{stage}"
     out = df if strategy is None else df.withColumn("strategy", F.lit(strategy))
-    w = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if strategy else "static")
-    if strategy is not None:
+    variants = "strategy" in out.columns
+    w = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if variants else "static")
+    if variants:
         w = w.partitionBy("strategy")
     if fmt == "csv":
         w.option("header", True).csv(path)

@@ -1,10 +1,14 @@
 """Models, resampling and tests of distribution on small made-up rows whose answer is known."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_root
 from sparkprep.operators import images, model, profile, sampling
+from sparkprep.plans import machines
 from sparkprep.plans.preprocess import Spec, draft
 
 
@@ -87,3 +91,24 @@ def test_images_shrink_and_grow():
     square = np.arange(16, dtype=np.uint8).reshape(4, 4, 1).repeat(4, axis=2)
     assert images.resize(square, 2)[..., 0].tolist() == [[2, 4], [10, 12]]
     assert (images.resize(square, 8)[::2, ::2] == square).all()
+
+
+def test_a_rare_class_is_found_without_being_seen_everywhere(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, *(float(v) for v in rng.normal(size=2)), "often") for i in range(1500)]
+    rows += [(2000 + i, *(float(v) for v in rng.normal(3.5, 0.5, size=2)), "rare") for i in range(30)] + [(3000, -9.0, 9.0, "once"), (3001, 0.0, 0.0, None)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, kind string")
+    fitted = model.train_classes(df.where("id % 3 > 0 or kind = 'once'"), ["a", "b"], "kind")
+    found = fitted.transform(df.where("id % 3 = 0")).select("id", "kind", "prediction", "probability").toPandas()
+    rare = found[found.kind == "rare"]
+    assert (rare.prediction == "rare").mean() >= 0.8 and (found[found.kind == "often"].prediction == "often").mean() > 0.98
+    assert found[found.kind == "once"].prediction.tolist() == ["once"] and found.probability.between(0, 1).all()
+
+
+def test_failure_types_are_told_apart(spark):
+    tables = os.path.join(data_root(), "sf0.1")
+    truth = spark.read.parquet(os.path.join(tables, "machine_cycles.parquet")).select("udi", "failure_type").where("failure_type is not null")
+    found = machines.machine_train_boosted(spark, tables).join(truth, "udi").toPandas()
+    right = found.prediction == found.failure_type
+    assert right.mean() >= found.failure_type.value_counts(normalize=True).iloc[0] + 0.015
+    assert right[found.failure_type == "Power Failure"].mean() >= 0.6

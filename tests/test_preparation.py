@@ -45,6 +45,30 @@ def test_a_second_run_into_a_folder_replaces_the_first(spark, loans, tmp_path):
     assert all(v == pytest.approx(1.0) for v in ranges)
 
 
+def test_fixed_bins_drop_the_ones_digit_of_whole_numbers(spark, tmp_path):
+    rows = [(i, "ab"[i % 2], 17 * i - 60, None if i == 3 else 0.04 * (i + 1)) for i in range(20)]
+    df = spark.createDataFrame(rows, "id int, y string, whole int, part double")
+    settings = preprocess.Spec(y_col="y", id_cols=["id"], null_imp=["min", "max"], discretiser=["whole", "part"], discretiser_type="equalfixed")
+    preprocess.prepare(df, settings, str(tmp_path))
+    found = {(r.strategy, r.id): (r.whole, r.part) for r in spark.read.parquet(str(tmp_path / "trans")).collect()}
+    for i, _, whole, part in rows:
+        for strategy, fill in (("min", 0.04), ("max", 0.8)):
+            assert found[strategy, i] == (int(whole / 10) * 10, int((fill if part is None else part) * 10 * 10))
+
+
+def test_jobs_do_not_grow_with_strategies(spark, loans, tmp_path):
+    def stages_of(strategies):
+        group = f"prepare-{len(strategies)}"
+        spark.sparkContext.setJobGroup(group, group)
+        settings = preprocess.Spec(y_col="loan_status", id_cols=["app_id"], keep_col=["app_id", "loan_status", "age", "income", "purpose"],
+                                   null_imp=strategies, discretiser=["age"], outlier=["income"])
+        preprocess.prepare(loans, settings, str(tmp_path / group))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert stages_of(["mean", "max"]) == stages_of(["mean", "max", "min"])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_a_table_of_part_files_is_streamed_once(spark, sf0001, tmp_path):
     rows = spark.read.parquet(os.path.join(sf0001, "compressor_readings.parquet"))
     rows.repartition(5).write.parquet(str(tmp_path / "compressor_readings.parquet"))

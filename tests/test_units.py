@@ -117,14 +117,14 @@ def test_sequential_trim_uses_survivors(spark):
 
 def test_label_codes_sorted(spark):
     df = one_col(spark, ["paid", "default", None, "paid"], "string", "s")
-    out, classes = encode.encode_label(df, "s", "y")
-    assert classes == ["default", "paid"]
+    out, codes = encode.encode_label(df, "s", "y")
+    assert sorted(map(tuple, codes.collect())) == [("default", 0), ("paid", 1)]
     assert sorted((str(r.s), r.y) for r in out.collect()) == [("None", None), ("default", 0), ("paid", 1), ("paid", 1)]
 
 
 def test_codes_have_no_limit(spark):
     df = spark.range(20_000).select(F.concat(F.lit("c"), F.col("id")).alias("c"), (F.col("id") % 7).alias("t"))
-    labels, _classes = encode.encode_label(df, "c", "y")
+    labels, _ = encode.encode_label(df, "c", "y")
     assert labels.agg(F.max("y"), F.count_distinct("y")).first()[:] == (19_999, 20_000)
     assert encode.encode_ordered(df, "c", "t").agg(F.count_distinct("c_ordinal")).first()[0] == 20_000
 

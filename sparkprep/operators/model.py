@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .sampling import nearest_neighbors
+from .neighbours import nearest_neighbors
 
 
 def confusion_matrix(df: DataFrame, label: str, pred: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.ml.feature import Bucketizer
 
 from ..functions.columns import value
 from ..functions.sampling import choose_exact, exact_rank, hkey, hunit
+from .neighbours import nearest_neighbors
 
 
 def bucketize(df: DataFrame, in_col: str, out_col: str, splits: list[float]) -> DataFrame:
@@ -125,70 +126,6 @@ def union_splits(train: DataFrame, test: DataFrame, col: str = "split") -> DataF
     return train.withColumn(col, F.lit("train")).unionByName(test.withColumn(col, F.lit("test")))
 
 
-def nearest_neighbors(query: DataFrame, ref: DataFrame, qid: str, rid: str, features: list[str], k: int,
-                      exclude_self: bool = False, bucket_rows: int = 2000) -> DataFrame:
-    """Exact k nearest reference rows of every distinct query id (Euclidean), ties by id.
-
-    No all-pairs join: both sides are projected on the reference's first principal axis,
-    and a projection gap never exceeds the true distance. Pass 1 compares each query with
-    its own and the adjacent projection buckets to bound its k-th distance r; pass 2 joins
-    only the buckets overlapping [p - r, p + r] and keeps the k best (a window with a
-    group limit, applied before the shuffle). Distances are flat column arithmetic, so they
-    stay inside generated code. Repeated reference rows count separately; repeated query
-    rows are identical and are answered once (join the result back on the id).
-    ``exclude_self`` leaves out the query row itself, for a search of a table within itself;
-    other copies of that row stay.
-    Returns (query_id, neighbor_id, k, distance).
-    """
-    from .expand import fit_pca
-
-    d = len(features)
-    ref_v = ref.select(F.col(rid).alias("_rid"), *[value(ref, c).alias(f"_x{i}") for i, c in enumerate(features)])
-    mean, comps, _ = fit_pca(ref_v, F.array(*[F.col(f"_x{i}") for i in range(d)]), d, 1)
-    axis = comps[0]
-
-    def proj(prefix: str) -> Column:
-        return sum((F.col(f"{prefix}{i}") - F.lit(float(m))) * F.lit(float(w)) for i, (m, w) in enumerate(zip(mean, axis)))
-
-    ref_v = ref_v.withColumn("_p", proj("_x"))
-    n_ref = ref_v.count()
-    nb = max(1, n_ref // bucket_rows)
-    grid = [i / nb for i in range(1, nb)]
-    edges = ref_v.agg(F.percentile_approx("_p", grid, 10_000).alias("e")).first()["e"] if nb > 1 else []
-    splits = [float("-inf")] + sorted(set(float(e) for e in (edges or []))) + [float("inf")]
-    # written once to the checkpoint folder: later joins read plain columns, not re-derived
-    # projections (and the optimizer does not re-inline the long projection expressions)
-    ref_b = bucketize(ref_v, "_p", "_b", splits).withColumn("_b", F.col("_b").cast("int")).checkpoint(eager=True)
-    qv = query.dropDuplicates([qid]).select(F.col(qid).alias("_qid"),
-                                            *[value(query, c).alias(f"_q{i}") for i, c in enumerate(features)])
-    qv = bucketize(qv.withColumn("_qp", proj("_q")), "_qp", "_qb", splits).withColumn("_qb", F.col("_qb").cast("int"))
-    qv = qv.checkpoint(eager=True)
-    dist = F.sqrt(sum((F.col(f"_q{i}") - F.col(f"_x{i}")) * (F.col(f"_q{i}") - F.col(f"_x{i}")) for i in range(d)))
-
-    def top_k(cands: DataFrame) -> DataFrame:
-        c = cands.withColumn("_d", dist)
-        own = int(exclude_self)  # the row itself is at distance zero and comes first
-        w = Window.partitionBy("_qid").orderBy("_d", *([F.col("_rid") != F.col("_qid")] if own else []), "_rid")
-        best = c.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= k + own)
-        return best.filter(F.col("_k") > own).select("_qid", "_rid", (F.col("_k") - own).alias("_k"), "_d")
-
-    near = qv.withColumn("_b", F.explode(F.sequence(F.col("_qb") - 1, F.col("_qb") + 1)))
-    first = top_k(near.join(ref_b.drop("_p"), "_b"))
-    radius = first.groupBy("_qid").agg(F.max("_d").alias("_r"), F.count(F.lit(1)).alias("_nk")).checkpoint(eager=True)
-    qr = qv.join(radius, "_qid", "left")
-    # too few candidates nearby: widen to every bucket (the bound is then infinite)
-    lo = F.when(F.col("_nk") >= k, F.col("_qp") - F.col("_r"))
-    hi = F.when(F.col("_nk") >= k, F.col("_qp") + F.col("_r"))
-    blo = bucketize(qr.withColumn("_lo", F.coalesce(lo, F.lit(float("-inf")))), "_lo", "_blo", splits)
-    bhi = bucketize(blo.withColumn("_hi", F.coalesce(hi, F.lit(float("inf")))), "_hi", "_bhi", splits)
-    span = bhi.withColumn("_b", F.explode(F.sequence(F.col("_blo").cast("int"), F.col("_bhi").cast("int"))))
-    bound = F.coalesce(F.col("_r"), F.lit(float("inf"))) + F.lit(1e-9)
-    cands = span.join(ref_b, "_b").filter(F.abs(F.col("_p") - F.col("_qp")) <= bound)
-    best = top_k(cands)
-    return best.select(F.col("_qid").alias("query_id"), F.col("_rid").alias("neighbor_id"), F.col("_k").alias("k"),
-                       F.col("_d").alias("distance"))
-
-
 def oversample_smote(df: DataFrame, features: list[str], target: str, cls, key: str, ratio: float,
                      k: int = 5, seed: int = 0) -> DataFrame:
     """Synthetic minority rows x + u (y - x) between a minority row x and one of its k nearest

@@ -135,7 +135,7 @@ def fit_language_network(labelled: DataFrame, key: str, text: str, language: str
     place = F.pmod(F.xxhash64(F.col(key), F.lit("window")), F.greatest(size - WINDOW + 1, F.lit(1))).cast("int") + 1
     rows = thin_out(rows.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.col(language).alias("_language"), place.alias("_place")), "_language", "_key", per_language)
     sample = rows.select("_key", "_language", F.substring("_text", F.col("_place"), F.lit(WINDOW)).alias("_part")).toPandas()
-    sample = sample[[bool(LETTER.search(t)) for t in sample["_part"]]].sort_values(["_key", "_part"])
+    sample = sample[np.array([bool(LETTER.search(t)) for t in sample["_part"]], bool)].sort_values(["_key", "_part"])
     languages = sorted(sample["_language"].unique())
     network = ByteNetwork.fresh(languages)
     if languages:

@@ -1,6 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words that set toxic examples apart. A block-max inverted
+Texts are TF-IDF vectors over the words that set toxic examples apart: over all words, topic and
+length outweigh the few that make a text toxic. A block-max inverted
 index over the examples finds each text's nearest ones by exact cosine: examples lie in
 blocks, the largest weight of each word in a block bounds every cosine there, and blocks are
 visited in the order of that bound until no other can hold a nearer example. The neighbours
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.llm.common import is_held_out, thin_out
+from sparkprep.llm.simhash import near_duplicates
 from sparkprep.session import read_table, work_path
 
 WORD = re.compile(r"\w+")
@@ -128,21 +130,24 @@ class NeighbourModel:
         return found
 
 
-def telling_words(examples: DataFrame, text: str, label: str, most: int = 512, least_evidence: float = 25.0) -> list[str]:
+def telling_words(examples: DataFrame, key: str, text: str, label: str, least_examples: int = 5, least_evidence: float = 12.0) -> list[str]:
     """Words whose presence depends on the label, by chi-square over the examples.
 
-    Of examples that begin or end alike one counts, as copies would make all of their words telling.
+    Near copies with the same label count once, as they would make all of their words telling,
+    and a word must occur in ``least_examples`` others. The examples bound the number of words.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}_]+)"), F.lit(1)))
-    for end in (F.left, F.right):
-        examples = examples.withColumn("_end", end(text, F.lit(64))).dropDuplicates(["_end"])
-    seen = examples.select(F.col(label).alias("y"), F.explode(words).alias("word")).groupBy("word").agg(F.sum("y").alias("a"), F.count("y").alias("n"))
-    size = examples.agg(F.coalesce(F.sum(label), F.lit(0)), F.count(label)).first()
+    groups = near_duplicates(examples, key, text).select(F.col(key).alias("_copy"), "component")
+    grouped = examples.join(groups, F.col(key) == F.col("_copy")).groupBy("component", label).agg(F.min_by(text, F.struct(key, text)).alias("_text"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(r"([\p{L}\p{N}_]+)"), F.lit(1)))
+    rows = grouped.select(F.col(label).alias("y"), words.alias("words")).persist()  # as few as the examples
+    seen = rows.select("y", F.explode("words").alias("word")).groupBy("word").agg(F.sum("y").alias("a"), F.count("y").alias("n"))
+    size = rows.agg(F.coalesce(F.sum("y"), F.lit(0)), F.count("y")).first()
     pos, total = (F.lit(float(v)) for v in size)
     a, n = F.col("a").cast("double"), F.col("n").cast("double")
-    evidence = F.try_divide(total * (a * (total - pos) - (n - a) * pos) ** 2, n * (total - n) * pos * (total - pos))
-    best = seen.withColumn("evidence", evidence).where(F.col("evidence") >= least_evidence)
-    return sorted(r.word for r in best.orderBy(F.desc("evidence"), "word").limit(most).select("word").collect())
+    evidence = F.try_divide(total * (a * total - n * pos) ** 2, n * (total - n) * pos * (total - pos))
+    found = sorted(r.word for r in seen.where((n >= least_examples) & (evidence >= least_evidence)).select("word").collect())
+    rows.unpersist()
+    return found
 
 
 def word_counts(text: Column, vocabulary: list[str]) -> Column:
@@ -173,7 +178,7 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, key:
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     chosen = thin_out(rated, "_label", "_key", per_class)
     examples = texts.join(F.broadcast(chosen), "_key").persist()  # about per_class rows of each class
-    vocabulary = telling_words(examples, "_text", "_label")
+    vocabulary = telling_words(examples, "_key", "_text", "_label")
     path = work_path(spark, "word-counts")
     texts.select("_key", word_counts(F.col("_text"), vocabulary).alias("f")).select("_key", "f.*").write.parquet(path)
     counted = spark.read.parquet(path)

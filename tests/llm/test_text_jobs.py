@@ -217,3 +217,21 @@ def test_toxic_words_are_learnt(spark):
     rows = toxicity.score_toxicity(spark, docs, labels, "id", "text", "toxic").collect()
     assert len(rows) == 402 and all((r.score >= 0.5) == (r.id % 4 == 0 and r.id < 400) for r in rows)
     assert all(toxicity_row.score == 0 for toxicity_row in toxicity.score_toxicity(spark, docs, labels.limit(0), "id", "text", "toxic").collect())
+
+
+def test_many_rare_insults_are_learnt(spark):
+    # Made-up insults, each in few examples; some examples are repeated with and without the label.
+    insults = [f"vile{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
+    values = [words(30, i) + (f" {insults[i // 2 % 60]} {words(5, 9 * i)}" if i % 2 else "") for i in range(2880)]
+    docs = texts(spark, values + values[:2] * 60)
+    labels = spark.range(3000).where("id < 2400 or id >= 2880").select("id", (F.col("id") % 2).cast("int").alias("toxic"))
+    rows = toxicity.score_toxicity(spark, docs, labels, "id", "text", "toxic").where("id between 2400 and 2879").collect()
+    assert np.mean([(r.score >= 0.5) == (r.id % 2 == 1) for r in rows]) > 0.98
+
+
+def test_tables_without_rows_or_languages(spark):
+    none = texts(spark, [])
+    assert toxicity.score_toxicity(spark, none, spark.range(0).select("id", F.lit(1).alias("toxic")), "id", "text", "toxic").count() == 0
+    for known in (none, texts(spark, ["a b", "c"]).withColumn("key", F.lit(None).cast("string"))):
+        network = language.fit_language_network(known, "id", "text", "key")
+        assert [r[0].lang_pred for r in known.select(language.language_of(network, F.col("text"))).collect()] == ["und"] * known.count()

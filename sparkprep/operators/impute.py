@@ -4,9 +4,13 @@ multivariate normal model."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import value
 from ..functions.stats import quantiles
@@ -214,26 +218,20 @@ def fit_em(df: DataFrame, cols: list[str], tol: float = 1e-10, max_iter: int = 1
 
 def apply_em(df: DataFrame, cols: list[str], mu: np.ndarray, sigma: np.ndarray) -> DataFrame:
     """Fill each missing value with its conditional expectation given the row's observed
-    values; a row with nothing observed gets the mean. One projection, no join."""
-    k = len(cols)
-    vals = [value(df, c) for c in cols]
-    pattern = sum((v.isNotNull().cast("int") * (1 << j)) for j, v in enumerate(vals))
-    filled = {}
-    for j in range(k):
-        e = None
-        for pat in range(1 << k):
-            if pat >> j & 1:
-                continue  # observed in this pattern
-            obs = [i for i in range(k) if pat >> i & 1]
-            if not obs:
-                est = F.lit(float(mu[j]))
-            else:
-                o = np.array(obs)
-                b = sigma[np.ix_([j], o)] @ np.linalg.pinv(sigma[np.ix_(o, o)])
-                est = F.lit(float(mu[j]))
-                for bi, i in zip(b[0], obs):
-                    est = est + F.lit(float(bi)) * (vals[i] - F.lit(float(mu[i])))
-            cond = pattern == pat
-            e = F.when(cond, est) if e is None else e.when(cond, est)
-        filled[cols[j]] = F.coalesce(vals[j], e) if e is not None else vals[j]
-    return df.withColumns(filled)
+    values; a row with nothing observed gets the mean. No join, and the coefficients of a
+    pattern of missing values are only worked out where it occurs."""
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def fill(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in parts:
+            x = part.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, len(cols))  # null becomes NaN
+            patterns, kind = np.unique(np.isnan(x), axis=0, return_inverse=True)
+            for i, missing in enumerate(patterns):
+                if missing.any():
+                    rows, seen = np.flatnonzero(kind.ravel() == i), ~missing
+                    weights = sigma[np.ix_(missing, seen)] @ np.linalg.pinv(sigma[np.ix_(seen, seen)]) if seen.any() else np.zeros((len(cols), 0))
+                    x[np.ix_(rows, missing)] = mu[missing] + (x[np.ix_(rows, seen)] - mu[seen]) @ weights.T
+            yield pa.array(list(x), pa.list_(pa.float64()))
+
+    filled = df.withColumn("_filled", fill(F.array(*[value(df, c) for c in cols])))
+    return filled.withColumns({c: F.nanvl(F.col("_filled")[i], F.lit(None)) for i, c in enumerate(cols)}).drop("_filled")

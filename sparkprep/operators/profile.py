@@ -76,6 +76,25 @@ def infer_roles(df: DataFrame, target: str | None, threshold: int = 10, declared
     return prof.select("column", role.alias("role"), "n_distinct", "null_ratio")
 
 
+def few_valued(df: DataFrame, values: dict[str, Column], below: int) -> set[str]:
+    """Names of the expressions with fewer than ``below`` distinct non-null values.
+
+    A sketch settles that for those with many; the others are counted exactly, which then takes few values.
+    """
+    def count(names: list[str], how) -> dict[str, int]:
+        return dict(zip(names, df.agg(*[how(values[n]) for n in names]).first())) if names else {}
+
+    unsure = [n for n, found in count(list(values), F.approx_count_distinct).items() if found < 3 * below]
+    return {n for n, found in count(unsure, lambda v: F.size(F.collect_set(v))).items() if found < below}
+
+
+def column_roles(df: DataFrame, cols: list[str], threshold: int = 10) -> dict[str, str]:
+    """Roles as in ``infer_roles``, without the distinct counts."""
+    numbers = [c for c in cols if is_numeric(df.schema[c].dataType)]
+    few = few_valued(df, {c: value(df, c) for c in numbers}, threshold)
+    return {c: "categorical" if c not in numbers else "discrete" if c in few else "continuous" for c in cols}
+
+
 def class_balance(df: DataFrame, col: str) -> DataFrame:
     """Count and share of each value of ``col`` (null is its own value)."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ..functions.columns import is_numeric, value
 from ..functions.ordered import ordered_values
 from .encode import encode_label
+from .profile import few_valued
 
 #: Transforms that may bring a column closer to a normal distribution, in order of preference.
 TRANSFORMS = ["none", "log", "root", "reciprocal"]
@@ -32,11 +33,9 @@ def _largest(scores: dict[str, float | None], most: int) -> set[str]:
 
 def propose_settings(df: DataFrame, target: str, cols: list[str], sentinels: list[float], discrete_below: int = 10,
                      drop_at: float = 0.8, log_most: int = 3, trim_most: int = 5) -> list[dict]:
-    """What to do with each column, from one aggregate over the table.
+    """What to do with each column, from a few aggregates over all columns at once.
 
-    Numeric columns with fewer than ``discrete_below`` distinct values are discrete. A sketch
-    settles that for columns with many values; only the others are counted exactly, in a second
-    aggregate over few values. Columns with a share of ``drop_at`` missing values are dropped.
+    Numeric columns with fewer than ``discrete_below`` distinct values are discrete. Columns with a share of ``drop_at`` missing values are dropped.
     The ``log_most`` most skewed columns without values at or below -1 get a log transform, and the
     ``trim_most`` columns most correlated with the target have outliers trimmed.
     """
@@ -48,19 +47,17 @@ def propose_settings(df: DataFrame, target: str, cols: list[str], sentinels: lis
         aggs.append(F.count(v[c]).alias(f"n{i}"))
         if c in numbers:
             x, y = F.when(F.col("_y").isNotNull(), v[c]), F.when(v[c].isNotNull(), F.col("_y").cast("double"))
-            aggs += [F.approx_count_distinct(v[c]).alias(f"distinct{i}"), F.skewness(v[c]).alias(f"skew{i}"), F.min(v[c]).alias(f"min{i}"), F.max(v[c]).alias(f"max{i}"),
+            aggs += [F.skewness(v[c]).alias(f"skew{i}"), F.min(v[c]).alias(f"min{i}"), F.max(v[c]).alias(f"max{i}"),
                      F.covar_pop(x, y).alias(f"cov{i}"), (F.var_pop(x) * F.var_pop(y)).alias(f"spread{i}")]
     row = coded.agg(*aggs).first()
-    few = [c for i, c in enumerate(cols) if c in numbers and row[f"distinct{i}"] < 3 * discrete_below]
-    exact = coded.agg(*[F.size(F.collect_set(v[c])) for c in few]).first() if few else []
-    distinct = dict(zip(few, exact))
+    few = few_valued(coded, {c: v[c] for c in numbers}, discrete_below)
 
     found = []
     for i, c in enumerate(cols):
         ratio = 1 - row[f"n{i}"] / row["rows"] if row["rows"] else None
         entry = {"column": c, "role": "categorical", "null_ratio": ratio, "drop": ratio is not None and ratio >= drop_at, "fill": "Missing", "skew": None, "target_corr": None}
         if c in numbers:
-            entry |= {"role": "discrete" if distinct.get(c, discrete_below) < discrete_below else "continuous", "fill": "median"}
+            entry |= {"role": "discrete" if c in few else "continuous", "fill": "median"}
             n, skew, spread = row[f"n{i}"], row[f"skew{i}"], row[f"spread{i}"]
             if not entry["drop"] and n and row[f"min{i}"] < row[f"max{i}"]:
                 entry["skew"] = skew * math.sqrt(n * (n - 1)) / (n - 2) if n > 2 else None

@@ -332,7 +332,7 @@ def compressor_vif(spark: SparkSession, data_dir: str) -> DataFrame:
 def compressor_annotate_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's skewness joined with its inferred role."""
     df = readings(spark, data_dir).select(*SENSORS)
-    roles = profile.infer_roles(df, None, 10).select("column", "role")
+    roles = spark.createDataFrame(list(profile.column_roles(df, SENSORS).items()), "column string, role string")
     skew = profile.skew_table(df, SENSORS).select("column", "skew")
     return profile.annotate_roles(skew, roles).select("column", "role", "skew")
 

@@ -109,10 +109,10 @@ def draft(df: DataFrame, spec: Spec) -> tuple[DataFrame, DataFrame]:
 
 def roles(df: DataFrame, spec: Spec) -> dict[str, list[str]]:
     """Column roles after expansion: discrete, continuous and categorical features."""
-    r = profile.infer_roles(df, spec.y_col, spec.discrete_threshold, declared=[*spec.id_cols, "split"]).collect()
     out = {"discrete": [], "continuous": [], "categorical": []}
-    for row in r:
-        out[row["role"]].append(row["column"])
+    features = [c for c in df.columns if c not in (spec.y_col, "split", *spec.id_cols)]
+    for c, role in profile.column_roles(df, features, spec.discrete_threshold).items():
+        out[role].append(c)
     return out
 
 

@@ -82,32 +82,41 @@ def heat_typed(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad
 
 
-def heat_documents(files: DataFrame, shift_hours: int = -9, line_numbers: bool = False) -> tuple[DataFrame, DataFrame]:
+def heat_documents(files: DataFrame, shift_hours: int = -9) -> tuple[DataFrame, DataFrame]:
+    """``documents_of_lines`` for whole files."""
+    rows, bad = documents_of_lines(data_lines(files), shift_hours, ["line_no"])
+    return rows.drop("line_no"), bad
+
+
+def documents_of_lines(lines: DataFrame, shift_hours: int, places: list[str]) -> tuple[DataFrame, DataFrame]:
     """Search-document rows (lower-case fields, DATE shifted and written as ISO text with
-    milliseconds, REG_DT text unchanged) and the quarantine of malformed lines."""
-    f = heat_fields(files)
+    milliseconds, REG_DT text unchanged) and the quarantine of malformed lines, with their ``places``."""
+    f = parse_delimited(lines, HEAT_COLUMNS, len(HEAT_COLUMNS))
     date = strict_ts(F.col("DATE"))
     f = f.withColumn("_date", date)
     good = F.col("_ok") & F.col("_date").isNotNull()
     rows = f.filter(good).select(
         "file_name", shift_iso_text(F.col("_date"), shift_hours).alias("date"),
-        *[number(F.col(c)).alias(c.lower()) for c in HEAT_NUMBERS], F.col("REG_DT").alias("reg_dt"), *(["line_no"] if line_numbers else []))
-    bad = f.filter(~good).select("file_name", "line_no", F.col("line").alias("raw"))
+        *[number(F.col(c)).alias(c.lower()) for c in HEAT_NUMBERS], F.col("REG_DT").alias("reg_dt"), *places)
+    bad = f.filter(~good).select("file_name", *places, F.col("line").alias("raw"))
     return rows, bad
 
 
 def csv_scan(spark: SparkSession, path: str, keep: list[str] | None = None, date_cols: list[str] | None = None,
              sep: str = ",", schema=None, date_format: str | None = None) -> DataFrame:
     """A headed CSV file or folder as a DataFrame: typed by ``schema`` (inferred when not
-    given), optionally only the ``keep`` columns, with ``date_cols`` parsed to timestamps."""
+    given), optionally only the ``keep`` columns, with ``date_cols`` parsed to times as written,
+    whatever the session's zone."""
     reader = spark.read.option("header", True).option("sep", sep)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
+    schema = schema if schema is not None else reader.option("inferSchema", True).csv(path).schema
+    if date_cols:
+        fields = schema.fields if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema.fields
+        schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in date_cols else f for f in fields])
+    df = reader.schema(schema).csv(path)
     if keep:
         df = df.select(*keep)
     for c in date_cols or []:
-        ts = F.try_to_timestamp(F.col(c), F.lit(date_format)) if date_format else F.col(c).try_cast("timestamp")
-        df = df.withColumn(c, ts.cast("timestamp_ntz"))
+        df = df.withColumn(c, parse_timestamp(F.col(c), [date_format]) if date_format else F.col(c).try_cast("timestamp_ntz"))
     return df
 
 

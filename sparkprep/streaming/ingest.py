@@ -1,30 +1,34 @@
 """Streaming ingest of a folder of heat-demand CSV files into search documents.
 
-Files are read as whole texts by the file stream source (fixed schema, checkpointed), parsed
-with the same native expressions as the batch scan, and each micro-batch writes its
-documents, NDJSON bulk lines and quarantined lines under its batch id. A batch that is
+Files are read line by line by the file stream source (fixed schema, checkpointed), so a file of
+any size is shared among tasks. Lines are parsed with the same native expressions as the batch
+scan, and each micro-batch writes its documents, NDJSON bulk lines and quarantined lines under
+its batch id. A batch that is
 replayed after a failure overwrites its own output, so a stop and restart never duplicates
 a document, and the final result does not depend on how files were grouped per trigger.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.delimited import heat_documents
+from ..sources.delimited import BOM, HEAT_COLUMNS, documents_of_lines
 
 
 def ingest_heat_feed(spark: SparkSession, src_dir: str, sink_dir: str, checkpoint_dir: str,
                      max_files_per_trigger: int = 5, shift_hours: int = -9, index: str = "heat_demand") -> None:
     """Process every file not yet seen in ``src_dir`` and stop (``availableNow``)."""
-    stream = (spark.readStream.format("text").option("wholetext", True).option("pathGlobFilter", "*.csv")
+    stream = (spark.readStream.format("text").option("pathGlobFilter", "*.csv")
               .option("maxFilesPerTrigger", max_files_per_trigger).load(src_dir))
-    files = stream.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("body"))
+    lines = stream.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+                          F.regexp_replace("value", f"^{BOM}|\r$", "").alias("line")).where(F.upper("line") != ",".join(HEAT_COLUMNS))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = heat_documents(batch, shift_hours, line_numbers=True)
-        rows = rows.withColumn("doc_id", F.concat_ws(":", "file_name", F.col("line_no").cast("string"))).drop("line_no")
+        # a file is read in one batch, so a line that it repeats is numbered there
+        copy = F.row_number().over(Window.partitionBy("file_name", "line").orderBy("line"))
+        place = F.concat_ws(":", "file_name", F.hex(F.xxhash64("line")), copy.cast("string"))
+        rows, bad = documents_of_lines(batch.withColumn("doc_id", place), shift_hours, ["doc_id"])
         rows = rows.cache()
         rows.write.mode("overwrite").parquet(f"{sink_dir}/docs/batch={batch_id}")
         action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
@@ -33,7 +37,7 @@ def ingest_heat_feed(spark: SparkSession, src_dir: str, sink_dir: str, checkpoin
         bad.write.mode("overwrite").parquet(f"{sink_dir}/quarantine/batch={batch_id}")
         rows.unpersist()
 
-    q = (files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    q = (lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 

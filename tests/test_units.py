@@ -286,5 +286,37 @@ def test_csv_scans(spark, tmp_path):
         (tmp_path / f"f{i}.csv").write_text(f"a;b;when\n{i};x{i};2021-01-0{i + 1} 10:00:00\n", encoding="utf-8")
     one = csv_scan(spark, str(tmp_path / "f2.csv"), keep=["a", "when"], date_cols=["when"], sep=";").collect()
     assert len(one) == 1 and one[0].a == 2 and str(one[0].when) == "2021-01-03 10:00:00"
+    (tmp_path / "zone.txt").write_text("when,day\n2021-03-14 02:30:00,3/14/2021 2:30\n", encoding="utf-8")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # where this hour is missing
+    try:
+        for c, fmt in (("when", None), ("day", "M/d/yyyy H:mm")):
+            row = csv_scan(spark, str(tmp_path / "zone.txt"), date_cols=[c], date_format=fmt).select(F.col(c).cast("string")).first()
+            assert row[0] == "2021-03-14 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     first = csv_dir_scan(spark, str(tmp_path), 3, sep=";").collect()
     assert sorted(r.a for r in first) == [0, 1, 2]
+
+
+def test_saved_encoder_is_loaded_by_path(spark, tmp_path):
+    from sparkprep.operators.expand import embed_text_from, save_word_vectors
+
+    path = str(tmp_path / "words.npz")
+    save_word_vectors(path, {"red": [1.0, 0.0], "blue": [0.0, 2.0]})
+    df = spark.createDataFrame([(1, "Red blue, red"), (2, None), (3, "green"), (4, "blue")], "id int, t string").repartition(2)
+    found = {r.id: r.t_vec for r in embed_text_from(df, "t", path, batch_size=2).collect()}
+    assert found == {1: pytest.approx([2 / 3, 2 / 3]), 2: [0, 0], 3: [0, 0], 4: [0, 2]}
+
+
+def test_expectations_fill_many_columns(spark):
+    rng = np.random.default_rng(3)
+    mixed = rng.normal(size=(300, 3)) @ rng.normal(size=(3, 20)) + 0.1 * rng.normal(size=(300, 20))
+    cols = [f"c{i}" for i in range(20)]
+    mu, sigma = mixed.mean(axis=0), np.cov(mixed.T)
+    hidden = rng.random(mixed.shape) < 0.3
+    hidden[0] = True
+    rows = [(i, *(None if h else float(v) for v, h in zip(x, own))) for i, (x, own) in enumerate(zip(mixed, hidden))]
+    filled = impute.apply_em(spark.createDataFrame(rows, "id int, " + ", ".join(f"{c} double" for c in cols)), cols, mu, sigma)
+    found = filled.orderBy("id").select(cols).toPandas().to_numpy()
+    assert (found[~hidden] == mixed[~hidden]).all() and found[0] == pytest.approx(mu)
+    assert np.abs(found[1:] - mixed[1:])[hidden[1:]].mean() < 0.25 * np.abs(mixed - mu).mean()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import is_missing, is_numeric, value
+from ..functions.ordered import ordered_values
 from ..functions.stats import iqr_fences, quantiles
 
 
@@ -394,3 +395,21 @@ def ks_two_sample(df: DataFrame, cols: list[str], in_a: Column) -> DataFrame:
                    F.coalesce("nb", F.lit(0)).cast("bigint").alias("n_b"),
                    F.when((F.col("na") > 0) & (F.col("nb") > 0), F.col("d")).alias("d")))
     return out
+
+
+def ks_groups(df: DataFrame, cols: list[str], group: str) -> DataFrame:
+    """Kolmogorov-Smirnov distance of each group's values to those of the rows without a group.
+
+    Two distribution functions are furthest apart at a value of the group or just below it. How
+    many other values lie below such a value follows from two orderings, of all rows and of
+    those with a group, however many groups there are. Returns the group, ``column`` and ``d``;
+    a side without values gives no row.
+    """
+    inside = df.where(F.col(group).isNotNull())
+    places = [ordered_values(rows, cols).select("column", "x", F.col("count").alias(f"at{i}"), F.col("before").alias(f"below{i}"), F.col("total").alias(f"all{i}"))
+              for i, rows in enumerate((df, inside))]
+    own = ordered_values(inside, cols, [group]).join(places[0], ["column", "x"]).join(places[1], ["column", "x"])
+    others, below = F.col("all0") - F.col("all1"), F.col("below0") - F.col("below1")
+    gap = F.greatest(F.abs(F.col("before") / F.col("total") - below / others),
+                     F.abs((F.col("before") + F.col("count")) / F.col("total") - (below + F.col("at0") - F.col("at1")) / others))
+    return own.where(others > 0).groupBy(group, "column").agg(F.max(gap).alias("d"))

@@ -13,10 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_missing
+from ..functions.columns import is_missing, parse_timestamp
 from ..functions.ordered import group_quantiles
 from ..operators import clean, impute, numeric, profile, sampling
-from ..operators.join import label_intervals
+from ..operators.join import label_intervals, merge_intervals
 from ..operators.stages import MinMaxScale, NumericFill, fit_apply
 from ..session import work_path
 from ..streaming.hourly import feed_hours, hourly_figures
@@ -417,3 +417,25 @@ def compressor_degrade_faults(spark: SparkSession, data_dir: str, out_path: str
     dest = out_path or work_path(spark, "compressor_degraded")
     turned.select(KEY, "unit_id", "ts", *SENSORS, "y_true", "y").write.parquet(dest)
     return spark.read.parquet(dest)
+
+
+def fault_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maintenance log as periods that do not touch."""
+    log = table(spark, data_dir, "fault_windows")
+    times = log.select(*[parse_timestamp(F.col(c), [FAULT_FORMAT]).alias(c) for c in ("starts", "ends")], "note")
+    return merge_intervals(times.where("ends >= starts"), "starts", "ends", "note")
+
+
+def compressor_fault_signature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every sensor's values in each fault period are from those of normal running."""
+    periods = fault_periods(spark, data_dir).checkpoint()
+    df = distinct_readings(readings(spark, data_dir).select(KEY, "ts", *SENSORS))
+    spans = periods.select("period_start", "period_end").collect()  # as short as the maintenance log
+    period = F.coalesce(*[F.when(F.col("ts").between(F.lit(start), F.lit(end)), F.lit(start)) for start, end in spans], F.lit(None).cast("timestamp_ntz"))
+    df = clean.nan_to_null(df.withColumn("period_start", period), SENSORS).checkpoint()
+    figures = F.array(*[F.struct(F.lit(c).alias("column"), F.count(c).alias("n"), F.avg(c).alias("mean")) for c in SENSORS])
+    means = df.groupBy("period_start").agg(figures.alias("f")).select("period_start", F.inline("f"))
+    normal = means.where("period_start is null").select("column", F.col("mean").alias("mean_normal"))
+    rows = periods.select("*", F.explode(F.array(*map(F.lit, SENSORS))).alias("column"))
+    found = rows.join(means, ["period_start", "column"], "left").join(F.broadcast(normal), "column", "left").join(profile.ks_groups(df, SENSORS, "period_start"), ["period_start", "column"], "left")
+    return found.select("period_start", "period_end", "notes", "column", F.coalesce("n", F.lit(0)).cast("long").alias("n_fault"), F.col("mean").alias("mean_fault"), "mean_normal", F.col("d").alias("distance"))

@@ -109,3 +109,35 @@ def test_degraded_faults_lose_exactly_their_share(spark, sf0001):
         known = ~np.isnan(old)
         assert (old[kept] == found[c].to_numpy(float)[kept]).all()
         assert abs((known & ~kept).sum() - rate * known.sum()) <= (2 * n**0.5 + 1 if rate else 0)
+
+
+def test_fault_signatures_equal_their_definition(spark, sf0001):
+    rows = compressor.distinct_readings(compressor.readings(spark, sf0001)).toPandas()
+    log = spark.read.parquet(os.path.join(sf0001, "fault_windows.parquet")).collect()
+    spans = []
+    for r in log:
+        try:
+            start, end = (dt.datetime.strptime(t.strip(), "%m/%d/%Y %H:%M") for t in (r.starts, r.ends))
+        except ValueError:
+            continue
+        if end >= start:
+            spans.append((start, end, r.note))
+    periods = []
+    for start, end, note in sorted(spans, key=lambda s: s[:2]):
+        if periods and start <= periods[-1][1] + dt.timedelta(minutes=1):
+            periods[-1][1] = max(periods[-1][1], end)
+        else:
+            periods.append([start, end, set()])
+        periods[-1][2] |= {note} - {None}
+    inside = [(rows.ts >= s) & (rows.ts <= e) for s, e, _ in periods]
+    normal = ~np.any(inside, axis=0)
+    found = {(r.period_start, r.column): r for r in compressor.compressor_fault_signature(spark, sf0001).collect()}
+    assert len(found) == len(periods) * len(compressor.SENSORS)
+    for (start, end, notes), own in zip(periods, inside):
+        for c in compressor.SENSORS:
+            r, a, b = found[start, c], np.sort(rows[c][own].dropna()), np.sort(rows[c][normal].dropna())
+            assert (r.period_end, r.notes, r.n_fault) == (end, sorted(notes), len(a)) and r.mean_normal == pytest.approx(b.mean())
+            at = np.concatenate([a, b])
+            share = lambda v: np.searchsorted(v, at, side="right") / len(v)
+            assert r.distance == (pytest.approx(np.abs(share(a) - share(b)).max()) if len(a) else None)
+            assert r.mean_fault == (pytest.approx(a.mean()) if len(a) else None)

@@ -36,36 +36,50 @@ NEIGHBOURS = 15
 class BlockMaxIndex:
     """Postings of unit vectors, word by word, and the largest weight of each word in each block."""
 
-    rows: list[np.ndarray]
-    weights: list[np.ndarray]
-    borders: np.ndarray
+    count: int
+    rows: np.ndarray
+    weights: np.ndarray
+    borders: np.ndarray  # where each word's postings of each block begin, and where the last ones end
     most: np.ndarray
 
     @classmethod
     def of(cls, vectors: np.ndarray) -> BlockMaxIndex:
         blocks = -(-len(vectors) // BLOCK)
-        rows = [np.flatnonzero(v) for v in vectors.T]
-        weights = [v[r] for v, r in zip(vectors.T, rows)]
-        borders = np.array([np.searchsorted(r, np.arange(blocks + 1) * BLOCK) for r in rows]).reshape(len(rows), blocks + 1)
+        words, rows = np.nonzero(vectors.T)
+        edges = np.arange(vectors.shape[1])[:, None] * len(vectors) + np.minimum(np.arange(blocks + 1) * BLOCK, len(vectors))
+        borders = np.searchsorted(words * len(vectors) + rows, edges)
         filled = np.zeros((blocks * BLOCK, vectors.shape[1]))
         filled[: len(vectors)] = vectors
-        return cls(rows, weights, borders, filled.reshape(blocks, BLOCK, -1).max(axis=1).T if blocks else np.zeros((len(rows), 0)))
+        most = filled.reshape(blocks, BLOCK, -1).max(axis=1).T if blocks else np.zeros((vectors.shape[1], 0))
+        return cls(len(vectors), rows, vectors.T[words, rows], borders, most)
+
+    def cosines(self, words: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Cosines of all vectors, of which only those in the given blocks are added up."""
+        begin = self.borders[words][:, blocks].ravel()
+        sizes = self.borders[words][:, blocks + 1].ravel() - begin
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + sizes, sizes)
+        return np.bincount(self.rows[at], self.weights[at] * np.repeat(np.repeat(weights, len(blocks)), sizes), self.count)
 
     def nearest(self, words: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest vectors that share a word; ties go to the smaller row."""
+        """Rows and cosines of the nearest vectors that share a word; ties go to the smaller row.
+
+        Blocks are visited by falling bound, twice as many at a time as before.
+        """
         bounds = weights @ self.most[words]
-        found, scores = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == count and bounds[block] < scores[-1] - 1e-12:
+        order = np.argsort(-bounds, kind="stable")
+        found, scores, start, step = np.zeros(0, int), np.zeros(0), 0, 4
+        while start < len(order):
+            blocks = order[start : start + step]
+            blocks = blocks[(bounds[blocks] > 0) & ((len(found) < count) | (bounds[blocks] >= (scores[-1] if len(found) else 0) - 1e-12))]
+            if not len(blocks):
                 break
-            here = np.zeros(BLOCK)
-            for word, weight in zip(words, weights):
-                part = slice(*self.borders[word, block : block + 2])
-                here[self.rows[word][part] - block * BLOCK] += weight * self.weights[word][part]
+            here = self.cosines(words, weights, blocks)
             hit = np.flatnonzero(here)
-            found, scores = np.concatenate([found, hit + block * BLOCK]), np.concatenate([scores, here[hit]])
+            found, scores = np.concatenate([found, hit]), np.concatenate([scores, here[hit]])
             keep = np.lexsort([found, -scores.round(12)])[:count]
             found, scores = found[keep], scores[keep]
+            start, step = start + step, 2 * step
         return found, scores
 
 
@@ -130,7 +144,7 @@ class NeighbourModel:
         return found
 
 
-def telling_words(examples: DataFrame, key: str, text: str, label: str, least_examples: int = 5, least_evidence: float = 12.0) -> list[str]:
+def telling_words(examples: DataFrame, key: str, text: str, label: str, least_examples: int = 5, least_evidence: float = 15.0) -> list[str]:
     """Words whose presence depends on the label, by chi-square over the examples.
 
     Near copies with the same label count once, as they would make all of their words telling,

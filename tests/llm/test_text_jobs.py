@@ -147,6 +147,41 @@ def test_cued_numbers_are_personal_data_and_plain_ones_are_not(spark):
         assert clean[5:] == plain + ['token = "[KEY]"']
 
 
+def test_names_need_a_listed_name_and_a_cue(spark):
+    # Made-up names and addresses.
+    values = ["my name is Laura Q. Fielding and", "Dear Peter Hallow,", "the painter Laura Fielding", "my name is Zorblax Prime", "dear Mary Street"]
+    filler = ["contact a.b@mail.example.com", "call +1 301 555 0346"] * 50
+    clean = [r.text for r in personal_data.redact_documents(texts(spark, values + filler), "text").orderBy("id").limit(5).collect()]
+    assert clean == ["my name is [NAME] and", "Dear [NAME],", *values[2:]]
+
+
+def test_a_labeler_that_is_mostly_wrong_loses_its_say(spark):
+    votes = "kind string, form int, list int, context int, shape int"
+    lone = [("number", 0, 0, 1, 1)] * 20 + [("number", 0, 0, 0, 1)] * 20
+    takes = lambda certain: personal_data.fit_span_classifier(spark.createDataFrame(certain + lone, votes))
+    score = lambda weights: sum(weights.get(f, 0) for f in [("kind", "number"), ("shape", 1), ("form", 0), ("list", 0), ("context", 1)])
+    assert score(takes([("email", 1, 1, 1, 2)] * 500)) > 0 > score(takes([("email", 1, 1, -1, 2)] * 500))
+
+
+def test_overlaps_and_running_results_equal_brute_force(spark):
+    r = random.Random(5)
+    spans = lambda n: [(a, a + r.randint(1, 9)) for a in (r.randrange(300) for _ in range(n))]
+    rows = [(spans(n), spans(20)) for n in (0, 1, 2, 3, 7, 8, 33)]
+    kind = "array<struct<start:int,stop:int>>"
+    found = spark.createDataFrame(rows, f"a {kind}, b {kind}").select(
+        "a", "b", order_minhash.let(personal_data.covering(F.col("a")), lambda c: F.transform("b", lambda x: personal_data.overlaps(x, c))).alias("hit"),
+        personal_data.running(F.col("a")["stop"], lambda x, y: x + y).alias("sums")).collect()
+    for row in found:
+        assert row.hit == [any(a.start < b.stop and b.start < a.stop for a in row.a) for b in row.b]
+        assert row.sums == np.cumsum([a.stop for a in row.a]).astype(int).tolist()
+
+
+def test_texts_full_of_numbers_take_time_in_proportion(spark):
+    # Made-up numbers and addresses; with work that grew with the square of the matches this would take an hour.
+    text = "é " + ", ".join(str(10**7 + 37 * i) for i in range(150_000)) + " a.b@mail.example.com, phone 555 123 4567"
+    assert personal_data.redact_documents(texts(spark, [text]), "text").first().text == text[: -len("a.b@mail.example.com, phone 555 123 4567")] + "[EMAIL], phone [NUMBER]"
+
+
 def test_archives_round_trip_and_whole_file_gzip(spark, tmp_path):
     html = [None, "", "<p>é</p>", "<p>é</p>", "x\r\n\r\ny" * 1000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://a/{i}", h) for i, h in enumerate(html)], "id long, url string, html string")

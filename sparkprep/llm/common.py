@@ -23,3 +23,11 @@ def thin_out(rows: DataFrame, stratum: str, key: str, about: int) -> DataFrame:
     sizes = rows.groupBy(stratum).agg((F.lit(about) / F.count(F.lit(1))).alias("_share"))
     place = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
     return rows.join(F.broadcast(sizes), stratum).where(place < F.col("_share")).drop("_share")
+
+
+def unused(table: DataFrame, name: str) -> str:
+    """A column name that the table does not have yet."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -67,20 +67,31 @@ def segments(distance: int) -> list[tuple[int, int, int]]:
     return [(a, b - a, spare // count + (k < spare % count)) for k, (a, b) in enumerate(zip(borders, borders[1:]))]
 
 
-def near_pairs(marks: DataFrame, mark: str, key: str, distance: int) -> DataFrame:
-    """Pairs of keys (``a``, ``b``) whose marks differ in 1 to ``distance`` bits; marks must be distinct."""
+def near_pairs(marks: DataFrame, mark: str, distance: int) -> DataFrame:
+    """Pairs of marks (``one``, ``other``) that differ in 1 to ``distance`` bits; marks must be distinct."""
     parts = segments(distance)
     value = [F.shiftrightunsigned(F.col(mark), first).bitwiseAND(F.lit((1 << width) - 1 if width < BITS else -1)) for first, width, _ in parts]
-    table = marks.select(F.col(key).alias("b"), F.col(mark).alias("other"), F.posexplode(F.array(*value)).alias("segment", "value"))
+    table = marks.select(F.col(mark).alias("other"), F.posexplode(F.array(*value)).alias("segment", "value"))
     balls = [[sum(1 << i for i in flips) for n in range(radius + 1) for flips in combinations(range(width), n)] for _, width, radius in parts]
 
     def around(k: int) -> Column:
         flips = F.array(*(F.lit(m).cast("long") for m in balls[k]))
         return F.transform(flips, lambda m: F.struct(F.lit(k).alias("segment"), value[k].bitwiseXOR(m).alias("value")))
 
-    probes = marks.select(F.col(key).alias("a"), F.col(mark).alias("one"), F.inline(F.concat(*map(around, range(len(parts))))))
+    probes = marks.select(F.col(mark).alias("one"), F.inline(F.concat(*map(around, range(len(parts))))))
     near = (F.col("one") < F.col("other")) & (F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= distance)
-    return probes.join(table, ["segment", "value"]).where(near).select("a", "b")
+    return probes.join(table, ["segment", "value"]).where(near).select("one", "other")
+
+
+def join_hot(rows: DataFrame, table: DataFrame, on: str, share: int = 1024) -> DataFrame:
+    """Join rows to a table with one row for each value of ``on``, where few values may hold most rows.
+
+    Fewer than ``share`` values can hold more than one in ``share`` rows each; their part of the
+    table goes to every task, so their rows stay where they are.
+    """
+    often = rows.groupBy(on).count().where(F.col("count") * share > rows.count()).select(on)
+    hot = F.broadcast(table.join(F.broadcast(often), on, "left_semi"))
+    return rows.join(hot, on).unionByName(rows.join(F.broadcast(often), on, "left_anti").join(table, on))
 
 
 def near_duplicates(docs: DataFrame, key: str, text: str, shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -88,18 +99,20 @@ def near_duplicates(docs: DataFrame, key: str, text: str, shingle: int = 4, dist
 
     Returns the key, ``fingerprint`` (long) and ``component``, the smallest key of the group.
     Null and empty texts have fingerprint 0, which is linked like any other. A repeated key
-    gives a row each time. A null key names no group; a fingerprint without any other key
-    gets a null component.
+    gives a row each time. A null key links others but names no group; a group without any
+    other key gets a null component.
     """
     spark = docs.sparkSession
     path = work_path(spark, "fingerprints")
     docs.select(F.col(key).alias("key"), fingerprint_of(F.col(text), shingle).alias("mark")).write.parquet(path)
     marked = spark.read.parquet(path)
+    linked = components(near_pairs(marked.select("mark").distinct(), "mark", distance))
     first = marked.groupBy("mark").agg(F.min("key").alias("first"))
-    # One key can carry several fingerprints; they are then one group.
-    rounds = components(near_pairs(first.where("first is not null"), "mark", "first", distance))
-    least = first.join(rounds, F.col("first") == F.col("node"), "left").select("mark", F.coalesce("least", "first").alias("component"))
-    return marked.join(least, "mark").select(F.col("key").alias(key), F.col("mark").alias("fingerprint"), "component")
+    path = work_path(spark, "groups")
+    first.join(linked, F.col("mark") == F.col("node"), "left").select("mark", "first", F.coalesce("least", "mark").alias("group")).write.parquet(path)
+    groups = spark.read.parquet(path)
+    named = join_hot(groups.select("mark", "group"), groups.groupBy("group").agg(F.min("first").alias("component")), "group")
+    return join_hot(marked, named.select("mark", "component"), "mark").select(F.col("key").alias(key), F.col("mark").alias("fingerprint"), "component")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,26 @@ def test_simhash_groups_equal_brute_force(spark):
     assert {r.id: (r.fingerprint % (1 << 64), r.component) for r in rows} == {i: (marks[i], group[i]) for i in range(len(values))}
 
 
+def test_links_through_texts_without_a_key(spark):
+    base = words(400, 1).split()
+    step = lambda n: " ".join(w if i >= n else f"new{i}" for i, w in enumerate(base))
+    values = [step(n) for n in range(0, 60)]
+    keyed = simhash.near_duplicates(texts(spark, values), "id", "text").collect()
+    gaps = texts(spark, values).withColumn("id", F.when((F.col("id") % 3 == 0) | (F.col("id") == 59), F.col("id")))
+    found = {r.id: r.component for r in simhash.near_duplicates(gaps, "id", "text").where("id is not null").collect()}
+    group = {r.id: r.component for r in keyed}
+    least = {i: min(j for j in found if group[j] == group[i]) for i in found}
+    assert found == least
+
+
+def test_hot_keys_join_like_others(spark):
+    rows = spark.createDataFrame([(0 if i % 2 else i, i) for i in range(5000)], "k long, i long")
+    table = spark.range(4000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    same = lambda found: sorted(map(tuple, found.select("k", "i", "v").collect()))
+    assert same(simhash.join_hot(rows, table, "k")) == same(rows.join(table, "k"))
+    assert simhash.join_hot(rows.limit(0), table, "k").count() == 0
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(1, 200).select((F.col("id") - 1).alias("a"), F.col("id").alias("b")).where("a <> 99")
     found = {r.node: r.least for r in components.components(links).collect()}

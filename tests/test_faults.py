@@ -30,3 +30,9 @@ def in_fault(minute):
 def test_overlapping_windows_label_each_reading_once(spark, plant):
     found = compressor.compressor_fault_labelling(spark, plant).select("reading_id", "y").collect()
     assert sorted(map(tuple, found)) == [(i, int(in_fault(i))) for i in range(1500)]
+
+
+def test_degraded_readings_keep_their_true_labels(spark, plant):
+    found = compressor.compressor_degrade_faults(spark, plant).collect()
+    assert {r.reading_id: r.y_true for r in found} == {i: int(in_fault(i)) for i in range(1500)}
+    assert sum(r.y != r.y_true for r in found if r.y_true) == 5

@@ -36,3 +36,10 @@ def test_degraded_readings_keep_their_true_labels(spark, plant):
     found = compressor.compressor_degrade_faults(spark, plant).collect()
     assert {r.reading_id: r.y_true for r in found} == {i: int(in_fault(i)) for i in range(1500)}
     assert sum(r.y != r.y_true for r in found if r.y_true) == 5
+
+
+def test_rebalanced_faults_reach_their_share_on_a_new_clock(spark, plant):
+    found = experiments.compressor_rebalance(spark, plant, ratio=0.1).collect()
+    made = [r for r in found if r.synthetic]
+    assert len(made) == 145 - 50 and all(r.y == 1 for r in made) and len(found) == 1500 + len(made)
+    assert sorted(r.new_ts for r in found) == [dt.datetime(2019, 9, 1) + dt.timedelta(minutes=i) for i in range(len(found))]

@@ -43,3 +43,8 @@ def test_rebalanced_faults_reach_their_share_on_a_new_clock(spark, plant):
     made = [r for r in found if r.synthetic]
     assert len(made) == 145 - 50 and all(r.y == 1 for r in made) and len(found) == 1500 + len(made)
     assert sorted(r.new_ts for r in found) == [dt.datetime(2019, 9, 1) + dt.timedelta(minutes=i) for i in range(len(found))]
+
+
+def test_clear_faults_are_recognised(spark, plant):
+    found = experiments.compressor_fault_model(spark, plant).first()
+    assert found.f1 > 0.9 and found.trimmed in compressor.ANALOG and len(found.logged.split(",")) == 3

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.delimited import BOM, HEAT_COLUMNS, HEAT_NUMBERS, number, parse_delimited, strict_ts
+from .source import BATCH_BYTES, table_stream
 from .upserts import add_rows, current_rows, newest
 
 KEYS = ["site_id", "date"]
@@ -40,11 +41,10 @@ def merge_heat_files(files: DataFrame, root: str, batch: int) -> None:
     add_rows(bad, f"{root}/quarantine", batch)
 
 
-def follow_heat_files(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> None:
+def follow_heat_files(spark: SparkSession, source: str, root: str, bytes_per_batch: int = BATCH_BYTES) -> None:
     """Merge what is new in the Parquet table ``source`` of heat-demand files, and stop."""
     schema = spark.read.parquet(source).schema
-    only = f"{source[:-1]}[{source[-1]}]"  # as a pattern, a table may be one file as well as a folder
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(only)
+    stream = table_stream(spark, source, schema, bytes_per_batch)
     merge = lambda batch, number: merge_heat_files(batch, root, number)
     stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import value
+from .source import BATCH_BYTES, table_stream
 from .upserts import add_rows, current_rows
 
 #: Numbers below 10**25 with 12 decimals.
@@ -31,7 +32,7 @@ def _figures(df: DataFrame, column: str) -> Column:
     return F.struct(F.count(v).alias("n"), F.max(v).alias("hour_max"), F.min(v).alias("hour_min"), total.alias("hour_total"))
 
 
-def feed_hours(spark: SparkSession, source: str, root: str, key: str, group: str, ts: str, columns: list[str], files_per_batch: int = 1) -> None:
+def feed_hours(spark: SparkSession, source: str, root: str, key: str, group: str, ts: str, columns: list[str], bytes_per_batch: int = BATCH_BYTES) -> None:
     """Bring the hourly figures below ``root`` up to date with the Parquet table ``source``, and stop.
 
     Files that an earlier call has read are not read again. ``key`` names a reading: copies of
@@ -39,8 +40,7 @@ def feed_hours(spark: SparkSession, source: str, root: str, key: str, group: str
     the RocksDB state store for large ones).
     """
     schema = spark.read.parquet(source).schema
-    only = f"{source[:-1]}[{source[-1]}]"  # as a pattern, a table may be one file as well as a folder
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(only)
+    stream = table_stream(spark, source, schema, bytes_per_batch)
     once = stream.select(key, group, ts, *columns).dropDuplicates([key])
     hours = once.groupBy(group, hour_of(F.col(ts)).alias("hour")).agg(*[_figures(once, c).alias(c) for c in columns])
 

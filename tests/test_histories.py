@@ -30,6 +30,19 @@ def test_batches_and_restarts_do_not_change_hours(spark, sf0001, tmp_path):
     assert rows_of(found.collect()) == rows_of(whole) == rows_of(again.collect())
 
 
+def test_small_files_share_a_batch(spark, sf0001, tmp_path):
+    name = "compressor_readings.parquet"
+    rows = spark.read.parquet(os.path.join(sf0001, name))
+    rows.limit(300).repartition(6).write.parquet(str(tmp_path / name))
+    results = []
+    for run, size in enumerate([1, 1 << 20]):
+        root = str(tmp_path / str(run))
+        hourly.feed_hours(spark, str(tmp_path / name), root, "reading_id", "unit_id", "ts", ["TP2"], size)
+        assert len(os.listdir(f"{root}/rows")) == (1 if run else 6)
+        results.append(rows_of(hourly.hourly_figures(spark, root, "unit_id").collect()))
+    assert results[0] == results[1]
+
+
 def test_hours_without_values_and_totals_beyond_decimals(spark, tmp_path):
     start = dt.datetime(2021, 3, 14, 2, 59, 59, 999999)
     rows = [(1, 7, start, None), (2, 7, start, float("nan")), (3, 7, start + dt.timedelta(seconds=1), 1e300), (4, 7, start + dt.timedelta(hours=1), 2.5)]

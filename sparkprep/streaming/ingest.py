@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.delimited import BOM, HEAT_COLUMNS, documents_of_lines
+from .source import BATCH_BYTES
 
 
 def ingest_heat_feed(spark: SparkSession, src_dir: str, sink_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int = 5, shift_hours: int = -9, index: str = "heat_demand") -> None:
-    """Process every file not yet seen in ``src_dir`` and stop (``availableNow``)."""
-    stream = (spark.readStream.format("text").option("pathGlobFilter", "*.csv")
-              .option("maxFilesPerTrigger", max_files_per_trigger).load(src_dir))
+                     max_files_per_trigger: int | None = None, shift_hours: int = -9, index: str = "heat_demand") -> None:
+    """Process every file not yet seen in ``src_dir`` and stop (``availableNow``).
+
+    Unless their number is given, the files of a batch are measured by size, so many small ones share it.
+    """
+    share = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {"maxBytesPerTrigger": BATCH_BYTES}
+    stream = (spark.readStream.format("text").option("pathGlobFilter", "*.csv").options(**share).load(src_dir))
     lines = stream.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
                           F.regexp_replace("value", f"^{BOM}|\r$", "").alias("line")).where(F.upper("line") != ",".join(HEAT_COLUMNS))
 

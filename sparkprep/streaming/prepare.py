@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.stages import MinMaxScale, NumericFill
+from .source import BATCH_BYTES, table_stream
 
 
 def fit_and_save(batch: DataFrame, cols: list[str], key: str, model_path: str) -> PipelineModel:
@@ -25,12 +26,10 @@ def fit_and_save(batch: DataFrame, cols: list[str], key: str, model_path: str) -
 
 
 def stream_prepare(spark: SparkSession, source: str, schema, model_path: str, keep: list[str],
-                   key: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+                   key: str, sink_dir: str, checkpoint_dir: str, bytes_per_batch: int = BATCH_BYTES) -> None:
     """Apply the saved model to every new file of the table ``source`` and stop (``availableNow``)."""
     model = PipelineModel.load(model_path)
-    only = f"{source[:-1]}[{source[-1]}]"  # as a pattern, a table may be one file as well as a folder
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(only))
+    stream = table_stream(spark, source, schema, bytes_per_batch)
     cols = model.stages[0].getInputCols()
     prepared = model.transform(stream.select(key, *keep, *cols)).dropDuplicates([key])
     q = (prepared.writeStream.format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint_dir)

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,6 +181,19 @@ def word_counts(text: Column, vocabulary: list[str]) -> Column:
     return count(text)
 
 
+def texts_by_word(counted: DataFrame, size: int) -> DataFrame:
+    """How many texts hold each word, from their ``words``; a task gives one row a word, however many texts share it."""
+
+    def tally(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros(size, np.int64)
+        for part in parts:
+            texts += np.bincount(part["words"].flatten().to_numpy(zero_copy_only=False), minlength=size)
+        seen = np.flatnonzero(texts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(texts[seen])], ["word", "texts"])
+
+    return counted.select("words").mapInArrow(tally, "word int, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
+
+
 def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int = 2000) -> DataFrame:
     """Score every text by its nearest labelled examples.
 
@@ -198,8 +212,8 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, key:
     counted = spark.read.parquet(path)
 
     frequency = np.zeros(len(vocabulary))
-    for row in counted.select(F.explode("words").alias("word")).groupBy("word").count().collect():  # one row a word
-        frequency[row["word"]] = row["count"]
+    for row in texts_by_word(counted, len(vocabulary)).collect():  # one row a word
+        frequency[row["word"]] = row["texts"]
     idf = np.log((1 + counted.count()) / (1 + frequency)) + 1
     sample = examples.select("_key", "_label", word_counts(F.col("_text"), vocabulary).alias("f")).select("_key", "_label", "f.*").toPandas()
     examples.unpersist()

@@ -290,3 +290,10 @@ def test_tables_without_rows_or_languages(spark):
     for known in (none, texts(spark, ["a b", "c"]).withColumn("key", F.lit(None).cast("string"))):
         network = language.fit_language_network(known, "id", "text", "key")
         assert [r[0].lang_pred for r in known.select(language.language_of(network, F.col("text"))).collect()] == ["und"] * known.count()
+
+
+def test_texts_by_word_gives_a_row_a_word_from_each_task(spark):
+    rows = spark.range(0, 900, 1, 3).select(F.when(F.col("id") % 2 == 0, F.array(F.lit(0), F.lit(2))).otherwise(F.array().cast("array<int>")).alias("words"))
+    found = toxicity.texts_by_word(rows, 4)
+    assert {r.word: r.texts for r in found.collect()} == {0: 450, 2: 450}
+    assert "Generate" not in found._jdf.queryExecution().toString()  # no row for each word of each text

@@ -55,3 +55,15 @@ def test_comparisons_grow_far_slower_than_the_table(spark):
         sizes = placed.groupBy("cell").agg(F.count("x").alias("n"))
         compared.append(visits.join(sizes, "cell").agg(F.sum("n")).first()[0] / 200 + len(pivots.rows))
     assert compared[1] < 6 * compared[0] and compared[1] < 24000 / 6  # the table grows 16 times
+
+
+def test_queries_are_sent_to_few_places_however_large_the_table(spark):
+    rng = np.random.default_rng(3)
+    features = [f"c{i}" for i in range(12)]
+    queries = neighbours._vectors(table(spark, rng.normal(size=(50, 12))), "id", features, "_qid")
+    for size in (2000, 20000):
+        pivots, placed = neighbours.fit_pivots(neighbours._vectors(table(spark, rng.normal(size=(size, 12))), "id", features, "_rid"), 12)
+        regions = pivots.regions()
+        held = np.bincount(regions, pivots.sizes)
+        assert held.sum() == size and held.max() < size / 8
+        assert neighbours.cells_to_visit(queries, pivots, 3, regions).count() <= 50 * neighbours.REGIONS

@@ -32,6 +32,20 @@ def test_variants_are_ranked_and_bad_ones_recorded(spark, rows):
         search.score_variants(spark, {"broken": broken}, "label")
 
 
+def test_a_variant_is_built_once_for_all_its_models(spark, rows):
+    built = []
+
+    def make(name, features):
+        built.append(name)
+        return rows.where("id % 4 > 0"), rows.where("id % 4 = 0"), features
+
+    variants = {name: (lambda name=name: make(name, [name])) for name in ("a", "b", "c")}
+    found = search.score_variants(spark, variants, "label", models=("logistic", "boosted")).collect()
+    assert sorted(built) == ["a", "b", "c"]
+    assert sorted((r.candidate, r.model) for r in found) == [(name, kind) for name in "abc" for kind in ("boosted", "logistic")]
+    assert all(r.status == "ok" and (r.n_train, r.n_test) == (300, 100) and (r.f1 > 0.9) == (r.candidate != "b") for r in found)
+
+
 def test_components_are_tried_up_to_half_the_features(rows):
     wide = rows.withColumns({f"n{i}": F.randn(i) for i in range(5)})
     features = ["a", "b", "c", *(f"n{i}" for i in range(5))]

@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from sparkprep.operators import stages
 from sparkprep.plans import compressor, experiments
 
 START = dt.datetime(2020, 4, 1)
@@ -48,3 +49,12 @@ def test_rebalanced_faults_reach_their_share_on_a_new_clock(spark, plant):
 def test_clear_faults_are_recognised(spark, plant):
     found = experiments.compressor_fault_model(spark, plant).first()
     assert found.f1 > 0.9 and found.trimmed in compressor.ANALOG and len(found.logged.split(",")) == 3
+
+
+def test_columns_are_filled_once_for_all_candidates(spark, plant, monkeypatch):
+    fits = []
+    fit = stages.fit_numeric_fill
+    monkeypatch.setattr(stages, "fit_numeric_fill", lambda df, cols, methods: fits.append(cols) or fit(df, cols, methods))
+    found = experiments.compressor_vif_drop_search(spark, plant).collect()
+    assert fits == [compressor.SENSORS]
+    assert len(found) == 6 and all(r.status == "ok" and r.f1 > 0.9 and r.n_train + r.n_test == 1500 for r in found)
